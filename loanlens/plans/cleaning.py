@@ -197,3 +197,15 @@ SELECT loan_id, {unquote('status')} AS status,
        CASE WHEN {unquote('status')} IN ('A', 'C') THEN 1 WHEN {unquote('status')} IN ('B', 'D') THEN 0 END AS response
 FROM loan
 """
+
+
+# The cleaned tables as common table expressions, for reference queries that
+# start from cleaned data.
+CLEANED_CTES = (
+    "WITH account_c AS (" + CLEAN_ACCOUNT_SQL + "), "
+    "card_c AS (" + CLEAN_CARD_SQL + "), "
+    "client_c AS (" + CLEAN_CLIENT_SQL + "), "
+    "disposition_c AS (" + CLEAN_DISPOSITION_SQL + "), "
+    "loan_c AS (" + CLEAN_LOAN_SQL + "), "
+    "trans_c AS (" + CLEAN_TRANS_SQL + ")"
+)
