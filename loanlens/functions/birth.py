@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanlens.functions.dates import checked_date
 from loanlens.functions.text import strip_quotes
 
 _VALID = r"^[0-9]{5,6}$"
@@ -32,13 +33,8 @@ def decode_birth_numeric(c) -> tuple[Column, Column]:
     year = (F.lit(1900) + F.floor(n / 10000)).cast("int")
     month = F.when(female, raw_month - 50).otherwise(raw_month)
     day = F.pmod(n, F.lit(100)).cast("int")
-    first = F.make_date(year, month, F.lit(1))
-    real = F.when(
-        month.between(1, 12),
-        F.when((day >= 1) & (day <= F.dayofmonth(F.last_day(first))), F.make_date(year, month, day)),
-    )
     gender = F.when(ok, F.when(female, F.lit("F")).otherwise(F.lit("M")))
-    return F.when(ok, real), gender
+    return checked_date(year, month, day, valid=ok), gender
 
 
 def decode_birth_text(c) -> tuple[Column, Column]:

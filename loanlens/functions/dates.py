@@ -12,7 +12,28 @@ SECONDS_PER_DAY = 86400
 
 def compact_digits(c: str | Column) -> Column:
     """The date text of a raw value: quotes removed, cut at the first blank or '.'."""
-    return F.regexp_extract(strip_quotes(c), r"^[^ .]*", 0)
+    return F.substring_index(F.substring_index(strip_quotes(c), " ", 1), ".", 1)
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Days in a month of the Gregorian calendar (month 1-12)."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
+def checked_date(year: Column, month: Column, day: Column, valid: Column | None = None) -> Column:
+    """The date ``year-month-day`` when it exists (and ``valid`` holds), else
+    NULL. Checked with integer arithmetic so no exception is raised under
+    ANSI mode and no formatter runs per row. All checks sit in one predicate,
+    which lets code generation compute the shared parts once."""
+    real = month.between(1, 12) & day.between(1, days_in_month(year, month))
+    if valid is not None:
+        real = valid & real
+    return F.when(real, F.date_add(F.make_date(year, month, F.lit(1)), day - 1))
 
 
 def parse_compact_date(c: str | Column, century: str = "19") -> Column:
@@ -23,12 +44,18 @@ def parse_compact_date(c: str | Column, century: str = "19") -> Column:
     six digits are read as ``<century>YY-MM-DD``. NULL, any other text and
     impossible dates such as 960231 give NULL. The year never goes through a
     two-digit year pattern, which would put 93 in 2093.
+
+    The value is checked with one pattern match and converted by a single
+    ISO-text cast, which validates the day of the month without a formatter.
+    Filters get no common-subexpression elimination, so the expression is
+    kept to as few copies of the digit text as possible.
     """
     digits = compact_digits(c)
-    return F.when(
-        digits.rlike(r"^[0-9]{5,6}$"),
-        F.try_to_date(F.concat(F.lit(century), F.lpad(digits, 6, "0")), "yyyyMMdd"),
+    six = F.lpad(digits, 6, "0")
+    iso = F.concat(
+        F.lit(century), F.substring(six, 1, 2), F.lit("-"), F.substring(six, 3, 2), F.lit("-"), F.substring(six, 5, 2)
     )
+    return F.when(digits.rlike(r"^[0-9]{5,6}$"), iso.try_cast("date"))
 
 
 def days_between(end: str | Column, start: str | Column) -> Column:

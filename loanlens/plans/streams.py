@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.plans.cleaning import CLEAN_TRANS_SQL
 from loanlens.plans.tables import cleaned
 from loanlens.session import scratch_dir
 from loanlens.sources.tables import table_path
@@ -32,3 +33,7 @@ def stream_lookback_features(spark: SparkSession, base_dir: str) -> DataFrame:
     loan = cleaned(spark, base_dir, "loan")
     st.lookback_stream(spark, loan, table_path(base_dir, "trans"), f"{run}/sink", f"{run}/checkpoint")
     return st.read_lookback(spark, loan, f"{run}/sink")
+
+
+# Once every file has arrived, the dedup sink holds the distinct cleaned rows.
+STREAM_TRANS_DEDUP_SQL = "SELECT DISTINCT * FROM (" + CLEAN_TRANS_SQL + ")"
