@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_QUOTING = {"quote": '"', "escape": '"', "nullValue": None, "emptyValue": '""'}
+# The reader compares every field with ``nullValue``. The default (empty
+# text) would turn a quoted empty value into NULL, so reading uses a marker
+# that cannot occur in data: an unquoted empty field, which is how NULL is
+# written, comes back as that marker and hence NULL, and a quoted empty field
+# stays empty text.
+_NULL_MARKER = "\u0000null\u0000"
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
@@ -28,6 +33,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _NULL_MARKER)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
