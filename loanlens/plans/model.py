@@ -117,9 +117,9 @@ def fit_dummy_forest(matrix: DataFrame) -> tuple[DataFrame, RandomForestClassifi
     """Stratified 75/25 split of the training matrix, deep forest on the
     training rows, and every row scored. Returns (scores, model) where scores
     has keys, split, label (INT), probability and prediction."""
-    matrix = materialize(matrix)
-    split = stratified_split(matrix.select(*KEYS, "label"), "label", KEYS, TEST_SHARE, SEED).select(*KEYS, "split")
-    rows = materialize(matrix.join(split, KEYS))
+    # The split keeps every input column, so no join back on the keys is
+    # needed (card_id is NULL for holders without a card).
+    rows = materialize(stratified_split(matrix, "label", KEYS, TEST_SHARE, SEED))
     model = train_forest(rows.where(F.col("split") == "train"), DUMMY_PREDICTORS, KEYS, preset="deep", seed=SEED)
     scored = score(model, rows, DUMMY_PREDICTORS)
     scores = scored.select(*KEYS, "split", F.col("label").cast("int").alias("label"), "probability", "prediction")

@@ -10,7 +10,16 @@ from loanlens.operators import profiling
 from loanlens.operators.features import binary_label, presence_flag
 from loanlens.plans.borrowers import BORROWER_STAGES_SQL
 from loanlens.plans.cleaning import CLEANED_CTES
-from loanlens.plans.features import FEATURE_TABLE_DUMMIES_SQL, feature_table_dummies, feature_table_formula
+from loanlens.operators.features import KEYS
+from loanlens.operators.splits import stratified_split
+from loanlens.plans.features import (
+    FEATURE_TABLE_DUMMIES_SQL,
+    SEED,
+    TEST_SHARE,
+    feature_matrix_filled,
+    feature_table_dummies,
+    feature_table_formula,
+)
 from loanlens.plans.tables import borrowers, cleaned
 from loanlens.sources.schemas import RAW_TABLES
 from loanlens.sources.tables import read_tables
@@ -67,6 +76,22 @@ def feature_schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.schema_report(spark, feature_table_formula(spark, base_dir))
 
 
+def split_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and columns of the training matrix and of its stratified train and
+    test parts, from one pass over the split matrix."""
+    matrix = feature_matrix_filled(spark, base_dir)
+    n_cols = len(matrix.columns)
+    split = stratified_split(matrix.select(*KEYS, "label"), "label", KEYS, TEST_SHARE, SEED)
+    counts = split.agg(
+        F.count(F.lit(1)).alias("feature_matrix"),
+        F.count_if(F.col("split") == "train").alias("train"),
+        F.count_if(F.col("split") == "test").alias("test"),
+    )
+    return counts.unpivot([], ["feature_matrix", "train", "test"], "table_name", "n_rows").select(
+        "table_name", "n_rows", F.lit(n_cols).alias("n_cols")
+    )
+
+
 TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS n_rows, {n} AS n_cols FROM {t}"
     for t, n in [("account", 4), ("card", 4), ("client", 3), ("disposition", 4), ("district", 16), ("loan", 7), ("payment_order", 6), ("trans", 10)]

@@ -39,7 +39,11 @@ def test_dummy_layout_has_34_predictors():
 
 
 def _check_stratified(split, labels, key_cols):
-    rows = split.join(labels, key_cols).groupBy("label", "split").count().collect()
+    # card_id may be NULL, so the keys are matched NULL-safely.
+    cond = [split[k].eqNullSafe(labels[k]) for k in key_cols]
+    joined = split.join(labels, cond)
+    assert joined.count() == split.count() == labels.count()
+    rows = joined.groupBy("label", "split").count().collect()
     counts = {(r["label"], r["split"]): r["count"] for r in rows}
     return counts
 
