@@ -135,31 +135,40 @@ def feature_table_formula(with_stats: DataFrame) -> DataFrame:
     )
 
 
-def frequency_levels(df: DataFrame, col: str, max_levels: int = 1000) -> list[str]:
-    """Distinct non-NULL values of ``col``, most frequent first, ties by value.
+def frequency_levels(df: DataFrame, cols: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
+    """Distinct non-NULL values of each column in ``cols``, most frequent first,
+    ties by value, from one aggregation.
 
     Only the per-level counts reach the driver, never rows; more than
-    ``max_levels`` levels is an error rather than an unbounded collect.
+    ``max_levels`` levels in a column is an error rather than an unbounded
+    collect.
     """
-    rows = (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("level")) for c in cols]))
+    counts = (
+        df.select(pairs.alias("p"))
+        .select("p.col", "p.level")
+        .where(F.col("level").isNotNull())
+        .groupBy("col", "level")
         .count()
-        .orderBy(F.col("count").desc(), F.col(col).asc())
-        .limit(max_levels + 1)
-        .collect()
     )
-    if len(rows) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels")
-    return [r[0] for r in rows]
+    rows = counts.orderBy("col", F.col("count").desc(), F.col("level").asc()).limit(len(cols) * (max_levels + 1)).collect()
+    out: dict[str, list[str]] = {c: [] for c in cols}
+    for r in rows:
+        out[r["col"]].append(r["level"])
+    for c, lv in out.items():
+        if len(lv) > max_levels:
+            raise ValueError(f"{c} has more than {max_levels} levels")
+    return out
 
 
 def formula_dummies(df: DataFrame, categorical: Sequence[str], levels: dict[str, list[str]] | None = None) -> tuple[list[Column], list[str]]:
     """Dummy columns for text predictors, ranked by frequency with the last
     (rarest) level dropped: 1.0 on an exact match, 0.0 otherwise and for NULL."""
+    missing = [c for c in categorical if not levels or c not in levels]
+    found = frequency_levels(df, missing) if missing else {}
     cols, names = [], []
     for c in categorical:
-        lv = levels[c] if levels and c in levels else frequency_levels(df, c)
+        lv = levels[c] if levels and c in levels else found[c]
         for level in lv[:-1]:
             name = f"{c}_{level}"
             cols.append(F.when(F.col(c) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name))

@@ -1,10 +1,11 @@
 """Joins that assemble the borrower table and pair loans with transactions.
 
-Outer joins route rows whose join key is NULL around the shuffle: such rows
-can never match, and hashing them all to one reducer would make NULL the
-hottest key of the join. They are appended to the result with the other
-side's columns set to NULL, which is exactly what the outer join returns for
-them.
+Outer joins keep rows whose join key is NULL from piling into one task: such
+rows can never match, but an ordinary hash join sends them all to the reducer
+of the NULL key. Here each side's key becomes a (flag, value) pair: 0 and the
+key when present; 1 (left) or 2 (right) and a hash of the row when NULL. The
+flags keep NULL rows from ever matching, and the hash spreads them over all
+tasks. The plan stays one join per step.
 """
 
 from __future__ import annotations
@@ -15,10 +16,18 @@ from pyspark.sql import functions as F
 from loanlens.functions.dates import days_between
 
 
-def _null_padded(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` plus NULL columns for the non-key columns of ``other``."""
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields if f.name != key]
-    return df.select("*", *extra)
+def _flagged(df: DataFrame, key: str, side: int, alias: str) -> DataFrame:
+    k = F.col(key)
+    key_type = df.schema[key].dataType
+    spread = F.xxhash64(*[F.col(c) for c in df.columns if c != key]).cast(key_type)
+    # coalesce with a literal makes the join value provably non-NULL, so the
+    # optimizer adds no is-not-NULL filter that would evaluate the hash.
+    value = F.coalesce(k, spread, F.lit(0).cast(key_type))
+    return df.select(
+        "*",
+        F.when(k.isNull(), F.lit(side)).otherwise(F.lit(0)).alias(f"_{alias}_f"),
+        value.alias(f"_{alias}_v"),
+    ).alias(alias)
 
 
 def outer_join(left: DataFrame, right: DataFrame, key: str, how: str = "full") -> DataFrame:
@@ -30,17 +39,15 @@ def outer_join(left: DataFrame, right: DataFrame, key: str, how: str = "full") -
     """
     if how not in ("full", "left"):
         raise ValueError(f"unsupported join type: {how}")
-    lk, rk = F.col(key).isNotNull(), F.col(key).isNotNull()
-    joined = left.where(lk).join(right.where(rk), on=key, how=how)
-    order = joined.columns
-    parts = [joined, _null_padded(left.where(F.col(key).isNull()), right, key).select(*order)]
-    if how == "full":
-        right_only = _null_padded(right.where(F.col(key).isNull()), left, key)
-        parts.append(right_only.select(*order))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lf, rf = _flagged(left, key, 1, "l"), _flagged(right, key, 2, "r")
+    cond = (F.col("l._l_f") == F.col("r._r_f")) & (F.col("l._l_v") == F.col("r._r_v"))
+    joined = lf.join(rf, cond, how)
+    out_key = F.coalesce(F.col(f"l.{key}"), F.col(f"r.{key}")) if how == "full" else F.col(f"l.{key}")
+    return joined.select(
+        out_key.alias(key),
+        *[F.col(f"l.{c}") for c in left.columns if c != key],
+        *[F.col(f"r.{c}") for c in right.columns if c != key],
+    )
 
 
 def with_suffixes(df: DataFrame, key: str, renames: dict[str, str]) -> DataFrame:
@@ -137,6 +144,9 @@ def trans_with_loan_age(trans: DataFrame, loan: DataFrame) -> DataFrame:
     )
 
 
+_NO_BUCKET = -(1 << 62)
+
+
 def lookback_pairs(
     anchors: DataFrame,
     events: DataFrame,
@@ -170,9 +180,12 @@ def lookback_pairs(
     """
     if salts < 1 or bucket_days < 1:
         raise ValueError("salts and bucket_days must be positive")
-    ev_bucket = F.floor(F.unix_date(F.col(event_date)) / bucket_days)
+    # An event without a date gets a bucket no anchor has; the band predicate
+    # drops it in any case. Keeping the join key non-NULL stops the optimizer
+    # from adding an is-not-NULL filter that would copy the date expression.
+    ev_bucket = F.coalesce(F.floor(F.unix_date(F.col(event_date)) / bucket_days), F.lit(_NO_BUCKET))
     salt_src = [F.col(salt_col)] if salt_col else [F.col(c) for c in events.columns]
-    ev = events.where(F.col(key).isNotNull() & F.col(event_date).isNotNull()).select(
+    ev = events.where(F.col(key).isNotNull()).select(
         "*",
         ev_bucket.alias("_bucket"),
         (F.pmod(F.xxhash64(*salt_src), F.lit(salts)) if salts > 1 else F.lit(0)).cast("int").alias("_salt"),

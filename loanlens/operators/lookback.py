@@ -29,10 +29,11 @@ def loan_anchors(loan: DataFrame) -> DataFrame:
 
 
 def trans_events(trans: DataFrame) -> DataFrame:
-    """(trans_id, account_id, date_trans, balance) of cleaned transactions that
-    can pair: account and date present."""
+    """(trans_id, account_id, date_trans, balance) of cleaned transactions with
+    an account. Rows without a date are dropped by the band predicate of the
+    join, which keeps the date expression out of a separate filter."""
     return trans.select("trans_id", "account_id", F.col("date").alias("date_trans"), "balance").where(
-        F.col("account_id").isNotNull() & F.col("date_trans").isNotNull()
+        F.col("account_id").isNotNull()
     )
 
 

@@ -29,7 +29,7 @@ from loanlens.operators.features import DUMMY_PREDICTORS, KEYS
 from loanlens.operators.model import feature_importance as _importance
 from loanlens.operators.model import forest_stats, score, top_k, train_forest
 from loanlens.operators.splits import random_split, stratified_split
-from loanlens.plans.features import SEED, TEST_SHARE, feature_matrix_filled, feature_table_formula
+from loanlens.plans.features import SEED, TEST_SHARE, feature_matrix_filled, feature_table_formula, formula_levels
 from loanlens.session import materialize
 from loanlens.sources.catalog import scan_catalog
 from loanlens.sources.schemas import RAW_TABLES
@@ -50,16 +50,16 @@ class FormulaJobResult:
     predictors: list[str]
 
 
-def formula_rows(formula_table: DataFrame) -> tuple[DataFrame, list[str]]:
+def formula_rows(formula_table: DataFrame, levels: dict[str, list[str]] | None = None) -> tuple[DataFrame, list[str]]:
     """Encode the formula feature table, set missing numbers to 0 and draw the
     independent 75/25 split. Returns rows with ``split`` and the predictor names."""
-    wide, predictors = feat.formula_encode(formula_table)
+    wide, predictors = feat.formula_encode(formula_table, levels=levels)
     filled = feat.fill_missing(wide, feat.FORMULA_NUMERIC)
     return random_split(filled, KEYS, TEST_SHARE, SEED), predictors
 
 
-def fit_formula_forest(formula_table: DataFrame) -> tuple[DataFrame, RandomForestClassificationModel, list[str]]:
-    rows, predictors = formula_rows(formula_table)
+def fit_formula_forest(formula_table: DataFrame, levels: dict[str, list[str]] | None = None) -> tuple[DataFrame, RandomForestClassificationModel, list[str]]:
+    rows, predictors = formula_rows(formula_table, levels)
     rows = materialize(rows)
     model = train_forest(rows.where(F.col("split") == "train"), predictors, KEYS, preset="default", seed=SEED)
     return rows, model, predictors
@@ -93,7 +93,7 @@ def run_formula_job_on_catalog(spark: SparkSession, database: str | None = None)
 
 def forest_scores_default(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out probability and predicted class of the default forest."""
-    rows, model, predictors = fit_formula_forest(feature_table_formula(spark, base_dir))
+    rows, model, predictors = fit_formula_forest(feature_table_formula(spark, base_dir), formula_levels(spark, base_dir))
     test = score(model, rows.where(F.col("split") == "test"), predictors)
     return test.select(*KEYS, F.col("label").cast("int").alias("label"), "probability", "prediction")
 
