@@ -36,6 +36,21 @@ def checked_date(year: Column, month: Column, day: Column, valid: Column | None
     return F.when(real, F.date_add(F.make_date(year, month, F.lit(1)), day - 1))
 
 
+def date_from_digits(digits: Column, century: str = "19") -> Column:
+    """DATE from the cut digit text of :func:`compact_digits`: five or six
+    ASCII digits read as ``<century>YYMMDD`` after left-padding with 0; NULL
+    for other text or an impossible date.
+
+    The value is checked with one pattern match and converted by a single
+    ISO-text cast, which validates the day of the month without a formatter.
+    """
+    six = F.lpad(digits, 6, "0")
+    iso = F.concat(
+        F.lit(century), F.substring(six, 1, 2), F.lit("-"), F.substring(six, 3, 2), F.lit("-"), F.substring(six, 5, 2)
+    )
+    return F.when(digits.rlike(r"^[0-9]{5,6}$"), iso.try_cast("date"))
+
+
 def parse_compact_date(c: str | Column, century: str = "19") -> Column:
     """Parse ``YYMMDD`` text (optionally followed by a time or ``.0``) into a DATE.
 
@@ -45,17 +60,12 @@ def parse_compact_date(c: str | Column, century: str = "19") -> Column:
     impossible dates such as 960231 give NULL. The year never goes through a
     two-digit year pattern, which would put 93 in 2093.
 
-    The value is checked with one pattern match and converted by a single
-    ISO-text cast, which validates the day of the month without a formatter.
-    Filters get no common-subexpression elimination, so the expression is
-    kept to as few copies of the digit text as possible.
+    On large tables, project :func:`compact_digits` first and apply
+    :func:`date_from_digits` to that column in a second projection: Spark
+    keeps the two projections apart because the digits are used several
+    times, so they are computed once per row.
     """
-    digits = compact_digits(c)
-    six = F.lpad(digits, 6, "0")
-    iso = F.concat(
-        F.lit(century), F.substring(six, 1, 2), F.lit("-"), F.substring(six, 3, 2), F.lit("-"), F.substring(six, 5, 2)
-    )
-    return F.when(digits.rlike(r"^[0-9]{5,6}$"), iso.try_cast("date"))
+    return date_from_digits(compact_digits(c), century)
 
 
 def days_between(end: str | Column, start: str | Column) -> Column:

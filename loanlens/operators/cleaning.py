@@ -1,6 +1,11 @@
-"""Table cleaners: each turns one raw table into its typed, translated form
-with a single projection, so Catalyst collapses it into the scan's stage and
-prunes whatever columns a later step does not use."""
+"""Table cleaners: each turns one raw table into its typed, translated form.
+
+A cleaner is two projections in the scan's code-generated stage. The first
+removes quotes and cuts the date digits; the second translates codes and
+builds dates from those columns. Spark keeps the two apart because the
+intermediate values are used several times, so each is computed once per row
+instead of once per branch of a translation. Columns a later step does not
+use are pruned at the scan."""
 
 from __future__ import annotations
 
@@ -17,28 +22,25 @@ from loanlens.functions.codes import (
     TRANS_PURPOSE,
     TRANS_TYPE,
 )
-from loanlens.functions.dates import parse_compact_date
+from loanlens.functions.dates import compact_digits, date_from_digits
 from loanlens.functions.text import recode_exact, replace_in_order, strip_quotes
 
 
 def clean_account(raw: DataFrame) -> DataFrame:
     """Accounts with the opening date parsed and the statement frequency translated."""
-    return raw.select(
+    stage = raw.select("account_id", "district_id", strip_quotes("frequency").alias("frequency"), compact_digits("date").alias("_d"))
+    return stage.select(
         "account_id",
         "district_id",
-        recode_exact(strip_quotes("frequency"), FREQUENCY).alias("frequency"),
-        parse_compact_date("date").alias("date"),
+        recode_exact("frequency", FREQUENCY).alias("frequency"),
+        date_from_digits(F.col("_d")).alias("date"),
     )
 
 
 def clean_card(raw: DataFrame) -> DataFrame:
     """Cards with the type unquoted and the time-suffixed issue date parsed."""
-    return raw.select(
-        "card_id",
-        "disp_id",
-        strip_quotes("type").alias("type"),
-        parse_compact_date("issued").alias("issued"),
-    )
+    stage = raw.select("card_id", "disp_id", strip_quotes("type").alias("type"), compact_digits("issued").alias("_d"))
+    return stage.select("card_id", "disp_id", "type", date_from_digits(F.col("_d")).alias("issued"))
 
 
 def clean_client(raw: DataFrame) -> DataFrame:
@@ -54,12 +56,8 @@ def clean_client(raw: DataFrame) -> DataFrame:
 
 def clean_disposition(raw: DataFrame) -> DataFrame:
     """Dispositions with the holder type translated to owner or disponent."""
-    return raw.select(
-        "disp_id",
-        "client_id",
-        "account_id",
-        recode_exact(strip_quotes("type"), DISPOSITION_TYPE).alias("type"),
-    )
+    stage = raw.select("disp_id", "client_id", "account_id", strip_quotes("type").alias("type"))
+    return stage.select("disp_id", "client_id", "account_id", recode_exact("type", DISPOSITION_TYPE).alias("type"))
 
 
 def clean_district(raw: DataFrame) -> DataFrame:
@@ -79,26 +77,41 @@ def clean_district(raw: DataFrame) -> DataFrame:
 
 def clean_loan(raw: DataFrame) -> DataFrame:
     """Loans with the grant date parsed and the status unquoted."""
-    return raw.select(
-        "loan_id",
-        "account_id",
-        parse_compact_date("date").alias("date"),
-        "amount",
-        "duration",
-        "payments",
-        strip_quotes("status").alias("status"),
+    stage = raw.select(
+        "loan_id", "account_id", compact_digits("date").alias("_d"), "amount", "duration", "payments", strip_quotes("status").alias("status")
+    )
+    return stage.select(
+        "loan_id", "account_id", date_from_digits(F.col("_d")).alias("date"), "amount", "duration", "payments", "status"
     )
 
 
 def clean_payment_order(raw: DataFrame) -> DataFrame:
     """Payment orders unquoted; the purpose translated and named category_of_payment."""
-    return raw.select(
+    stage = raw.select(
         "order_id",
         "account_id",
         strip_quotes("bank_to").alias("bank_to"),
         strip_quotes("account_to").alias("account_to"),
         "amount",
-        recode_exact(strip_quotes("k_symbol"), ORDER_PURPOSE).alias("category_of_payment"),
+        strip_quotes("k_symbol").alias("k_symbol"),
+    )
+    return stage.select(
+        "order_id", "account_id", "bank_to", "account_to", "amount", recode_exact("k_symbol", ORDER_PURPOSE).alias("category_of_payment")
+    )
+
+
+def _trans_stage(raw: DataFrame) -> DataFrame:
+    return raw.select(
+        "trans_id",
+        "account_id",
+        compact_digits("date").alias("_d"),
+        strip_quotes("type").alias("type"),
+        strip_quotes("operation").alias("operation"),
+        "amount",
+        "balance",
+        strip_quotes("k_symbol").alias("k_symbol"),
+        "bank",
+        "account",
     )
 
 
@@ -108,15 +121,15 @@ def clean_trans(raw: DataFrame) -> DataFrame:
     Repeated rows are kept; deduplication belongs to the aggregations that
     need it.
     """
-    return raw.select(
+    return _trans_stage(raw).select(
         "trans_id",
         "account_id",
-        parse_compact_date("date").alias("date"),
-        recode_exact(strip_quotes("type"), TRANS_TYPE).alias("type"),
-        recode_exact(strip_quotes("operation"), TRANS_OPERATION).alias("operation"),
+        date_from_digits(F.col("_d")).alias("date"),
+        recode_exact("type", TRANS_TYPE).alias("type"),
+        recode_exact("operation", TRANS_OPERATION).alias("operation"),
         "amount",
         "balance",
-        recode_exact(strip_quotes("k_symbol"), TRANS_PURPOSE).alias("category_of_payment"),
+        recode_exact("k_symbol", TRANS_PURPOSE).alias("category_of_payment"),
         "bank",
         "account",
     )
@@ -128,15 +141,15 @@ def clean_trans_substring_rules(raw: DataFrame) -> DataFrame:
     ``SANKC. UROK`` is tried, penalty interest becomes ``SANKC. interest_credited``,
     and ``VYBER`` inside ``VYBER KARTOU`` is never reached because the longer
     code is replaced first."""
-    return raw.select(
+    return _trans_stage(raw).select(
         "trans_id",
         "account_id",
-        parse_compact_date("date").alias("date"),
-        replace_in_order(strip_quotes("type"), TRANS_TYPE.items()).alias("type"),
-        replace_in_order(strip_quotes("operation"), TRANS_OPERATION.items()).alias("operation"),
+        date_from_digits(F.col("_d")).alias("date"),
+        replace_in_order("type", TRANS_TYPE.items()).alias("type"),
+        replace_in_order("operation", TRANS_OPERATION.items()).alias("operation"),
         "amount",
         "balance",
-        replace_in_order(strip_quotes("k_symbol"), TRANS_PURPOSE.items()).alias("category_of_payment"),
+        replace_in_order("k_symbol", TRANS_PURPOSE.items()).alias("category_of_payment"),
         "bank",
         "account",
     )
