@@ -126,14 +126,24 @@ def borrower_table(
     return join_stages(account, disposition, loan, client, card)["loan_rows"].select(*BORROWER_COLUMNS)
 
 
-def trans_with_loan_age(trans: DataFrame, loan: DataFrame) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, key: str, salts: int = 8, salt_cols: list[str] | None = None) -> DataFrame:
+    """Inner equi-join on ``key`` that splits every key of ``big`` over
+    ``salts`` tasks: ``big`` rows get a salt from a hash of ``salt_cols`` (all
+    columns by default) and ``small`` rows are repeated once per salt. Only
+    the small side grows. NULL keys never match."""
+    src = [F.col(c) for c in (salt_cols or big.columns)]
+    b = big.where(F.col(key).isNotNull()).select("*", F.pmod(F.xxhash64(*src), F.lit(salts)).cast("int").alias("_salt"))
+    s = small.where(F.col(key).isNotNull()).select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    return b.join(s, [key, "_salt"], "inner").drop("_salt")
+
+
+def trans_with_loan_age(trans: DataFrame, loan: DataFrame, salts: int = 8) -> DataFrame:
     """Every transaction of an account paired with each loan of that account,
-    with ``age`` = loan date minus transaction date in days."""
-    t = trans.select("trans_id", "account_id", F.col("date").alias("date_trans"), "balance").where(
-        F.col("account_id").isNotNull()
-    )
+    with ``age`` = loan date minus transaction date in days. Transactions of
+    one account are spread over ``salts`` tasks."""
+    t = trans.select("trans_id", "account_id", F.col("date").alias("date_trans"), "balance")
     lo = loan.select("loan_id", "account_id", F.col("date").alias("date_loan"))
-    return t.join(lo, "account_id", "inner").select(
+    return salted_join(t, lo, "account_id", salts, salt_cols=["trans_id"]).select(
         "loan_id",
         "trans_id",
         "account_id",

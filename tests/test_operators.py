@@ -234,3 +234,15 @@ def test_auc_matches_brute_force_on_many_ties(spark):
     brute = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
     df = spark.createDataFrame(rows, "label int, score double")
     assert metrics.roc_auc(df).first().auc == pytest.approx(brute, abs=1e-12)
+
+
+def test_cast_columns_and_preview(spark):
+    from loanlens.operators.columns import cast_columns
+    from loanlens.operators.profiling import preview
+
+    df = spark.createDataFrame([("1.5", "x"), ("?", "y"), ("7", "z")], "a string, b string")
+    got = [tuple(r) for r in cast_columns(df, {"a": "double"}).collect()]
+    assert got == [(1.5, "x"), (None, "y"), (7.0, "z")]
+    with pytest.raises(Exception):
+        cast_columns(df, {"a": "double"}, strict=True).collect()
+    assert [r.b for r in preview(df, 2, ["b"]).collect()] == ["x", "y"]
