@@ -212,5 +212,7 @@ def lookback_pairs(
     else:
         an = an.select("*", F.lit(0).alias("_salt"))
     age = days_between(F.col(anchor_date), F.col(event_date))
-    paired = an.join(ev, [key, "_bucket", "_salt"], "inner").where(age.between(0, max_days))
+    # A NULL age counts as -1, outside the band: the predicate then implies no
+    # is-not-NULL filter on the event date, which would repeat its parsing.
+    paired = an.join(ev, [key, "_bucket", "_salt"], "inner").where(F.coalesce(age, F.lit(-1)).between(0, max_days))
     return paired.select("*", age.alias("age")).withColumnsRenamed({"_bucket": "lb_bucket", "_salt": "lb_salt"})
