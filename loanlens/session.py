@@ -66,15 +66,21 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/loanlens-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there, so a lost
-    executor does not force the whole upstream plan to rerun. Without one the
-    rows are only persisted (memory, spilling to disk).
+    With a shared checkpoint folder the rows are written there as a parquet
+    table and read back, so later steps (and a retry after a lost executor)
+    start from those files instead of rerunning the upstream plan. The plan
+    runs exactly once, unlike an RDD checkpoint, which computes it a second
+    time to write it. Without a shared folder the rows are only persisted
+    (memory, spilling to disk).
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_root(spark):
+        path = scratch_dir(spark, purpose)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
