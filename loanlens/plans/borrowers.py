@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlens.operators import joins
 from loanlens.operators.features import KEYS, epoch_columns, one_hot, presence_flag

@@ -199,7 +199,7 @@ FROM loan
 """
 
 
-# The cleaned tables as common table expressions, for reference queries that
+# The cleaned tables as common table expressions, for check queries that
 # start from cleaned data.
 CLEANED_CTES = (
     "WITH account_c AS (" + CLEAN_ACCOUNT_SQL + "), "

@@ -1,4 +1,4 @@
-"""Reusable DuckDB SQL fragments for the reference queries.
+"""Reusable DuckDB SQL fragments for the check queries.
 
 They restate the library's column rules in SQL: compact date parsing, quote
 removal, whole-value translation, birth-number decoding and epoch seconds.
