@@ -102,15 +102,18 @@ FORMULA_NUMERIC = (
 FORMULA_CATEGORICAL = ["frequency", "type_disp"]
 
 
-def feature_table_dummies(with_stats: DataFrame) -> DataFrame:
-    """One row per borrower: 34 numeric predictors and ``response``; NULLs kept."""
+def feature_table_dummies(with_stats: DataFrame, card_as_of_loan: bool = False) -> DataFrame:
+    """One row per borrower: 34 numeric predictors and ``response``; NULLs kept.
+
+    ``card_as_of_loan`` counts only cards issued on or before the loan date,
+    so cards issued later do not leak into the predictors."""
     return with_stats.select(
         *KEYS,
         *epoch_columns(),
         *_money(),
         *[F.col(c) for c in STAT_COLUMNS],
         binary_flag("gender", "F", "M").alias("gender"),
-        presence_flag("date_card").alias("has_card"),
+        presence_flag("date_card", as_of="date_loan" if card_as_of_loan else None).alias("has_card"),
         *one_hot(),
         binary_label("status").alias("response"),
     )

@@ -113,13 +113,22 @@ class DummyJobResult:
     model: RandomForestClassificationModel
 
 
-def fit_dummy_forest(matrix: DataFrame) -> tuple[DataFrame, RandomForestClassificationModel]:
+def fit_dummy_forest(matrix: DataFrame, split_by_loan: bool = False) -> tuple[DataFrame, RandomForestClassificationModel]:
     """Stratified 75/25 split of the training matrix, deep forest on the
     training rows, and every row scored. Returns (scores, model) where scores
-    has keys, split, label (INT), probability and prediction."""
-    # The split keeps every input column, so no join back on the keys is
-    # needed (card_id is NULL for holders without a card).
-    rows = materialize(stratified_split(matrix, "label", KEYS, TEST_SHARE, SEED))
+    has keys, split, label (INT), probability and prediction.
+
+    ``split_by_loan`` makes loans the units of the split, so the co-holders
+    of one loan never sit on both sides."""
+    if split_by_loan:
+        matrix = materialize(matrix)
+        loans = matrix.groupBy("loan_id").agg(F.max("label").alias("label"))
+        split = stratified_split(loans, "label", ["loan_id"], TEST_SHARE, SEED).select("loan_id", "split")
+        rows = materialize(matrix.join(split, "loan_id"))
+    else:
+        # The split keeps every input column, so no join back on the keys is
+        # needed (card_id is NULL for holders without a card).
+        rows = materialize(stratified_split(matrix, "label", KEYS, TEST_SHARE, SEED))
     model = train_forest(rows.where(F.col("split") == "train"), DUMMY_PREDICTORS, KEYS, preset="deep", seed=SEED)
     scored = score(model, rows, DUMMY_PREDICTORS)
     scores = scored.select(*KEYS, "split", F.col("label").cast("int").alias("label"), "probability", "prediction")
@@ -145,15 +154,26 @@ def evaluation_report(scores: DataFrame) -> DataFrame:
     )
 
 
-def run_dummy_job(spark: SparkSession, raw: dict[str, DataFrame]) -> DummyJobResult:
-    """The dummy job on the eight raw tables."""
+def run_dummy_job(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    missing: str = "fill",
+    split_by_loan: bool = False,
+    card_as_of_loan: bool = False,
+) -> DummyJobResult:
+    """The dummy job on the eight raw tables.
+
+    ``missing`` is the policy for missing predictors (``fill`` with 0,
+    ``drop`` the row, or ``error``). ``split_by_loan`` and
+    ``card_as_of_loan`` remove the two leaks of the plain job: co-holders of
+    a loan on both sides of the split, and cards issued after the loan."""
     shapes = profiling.table_shapes(raw)
     cleaned = clean_all(raw)
     status_counts = profiling.value_counts(cleaned["loan"], "status")
     borrowers = joins.borrower_table(cleaned["account"], cleaned["disposition"], cleaned["loan"], cleaned["client"], cleaned["card"])
     stats = lookback.lookback_features(cleaned["loan"], cleaned["trans"])
-    dummies = feat.feature_table_dummies(feat.borrower_features(borrowers, stats))
-    scores, model = fit_dummy_forest(feat.feature_matrix(dummies, missing="fill"))
+    dummies = feat.feature_table_dummies(feat.borrower_features(borrowers, stats), card_as_of_loan=card_as_of_loan)
+    scores, model = fit_dummy_forest(feat.feature_matrix(dummies, missing=missing), split_by_loan=split_by_loan)
     scores = materialize(scores)
     test = scores.where(F.col("split") == "test")
     importance = _importance(spark, model, DUMMY_PREDICTORS)

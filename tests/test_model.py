@@ -50,3 +50,13 @@ def test_same_input_gives_same_forest(spark, planted):
     a = train_forest(planted.repartition(3), PREDICTORS, KEYS, preset="default", seed=42)
     b = train_forest(planted.repartition(5), PREDICTORS, KEYS, preset="default", seed=42)
     assert a.featureImportances == b.featureImportances
+
+
+def test_dummy_job_without_leaks(spark, small):
+    from loanlens.plans.model import run_dummy_job
+    from loanlens.sources.tables import read_tables
+
+    r = run_dummy_job(spark, read_tables(spark, small), split_by_loan=True, card_as_of_loan=True)
+    mixed = r.scores.groupBy("loan_id").agg(F.count_distinct("split").alias("k")).where("k > 1").count()
+    assert mixed == 0
+    assert {row.metric for row in r.report.collect()} == {"recall", "precision", "roc"}
