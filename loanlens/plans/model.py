@@ -79,7 +79,7 @@ def run_formula_job(cleaned: dict[str, DataFrame]) -> FormulaJobResult:
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
     )
-    summary = counts.crossJoin(auc).select("n_rows", "n_train", "n_test", F.col("auc").alias("test_auc"))
+    summary = profiling.combine_rows(counts, auc).select("n_rows", "n_train", "n_test", F.col("auc").alias("test_auc"))
     scores = test.select(*KEYS, F.col("label").cast("int").alias("label"), "probability", "prediction")
     return FormulaJobResult(summary, audit, scores, model, predictors)
 
@@ -141,7 +141,7 @@ def evaluation_report(scores: DataFrame) -> DataFrame:
     def metric_row(part: DataFrame, name: str) -> DataFrame:
         pr = metrics.precision_recall(part)
         auc = metrics.roc_auc(part.withColumnRenamed("probability", "score"))
-        wide = pr.crossJoin(auc).select("recall", "precision", F.col("auc").alias("roc"))
+        wide = profiling.combine_rows(pr, auc).select("recall", "precision", F.col("auc").alias("roc"))
         return wide.unpivot([], ["recall", "precision", "roc"], "metric", name)
 
     test = scores.where(F.col("split") == "test")

@@ -246,3 +246,11 @@ def test_cast_columns_and_preview(spark):
     with pytest.raises(Exception):
         cast_columns(df, {"a": "double"}, strict=True).collect()
     assert [r.b for r in preview(df, 2, ["b"]).collect()] == ["x", "y"]
+
+
+def test_combine_rows(spark):
+    a = spark.createDataFrame([(3, 4)], "x bigint, y bigint")
+    b = spark.createDataFrame([(0.5,)], "auc double")
+    c = spark.createDataFrame([(None,)], "z double")
+    r = profiling.combine_rows(a, b, c).first()
+    assert (r.x, r.y, r.auc, r.z) == (3, 4, 0.5, None)
