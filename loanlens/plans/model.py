@@ -120,15 +120,17 @@ def fit_dummy_forest(matrix: DataFrame, split_by_loan: bool = False) -> tuple[Da
 
     ``split_by_loan`` makes loans the units of the split, so the co-holders
     of one loan never sit on both sides."""
+    # The split checkpoints its units, so the rows below are a cheap join
+    # and window over those files, not a rerun of the feature plan.
     if split_by_loan:
         matrix = materialize(matrix)
         loans = matrix.groupBy("loan_id").agg(F.max("label").alias("label"))
         split = stratified_split(loans, "label", ["loan_id"], TEST_SHARE, SEED).select("loan_id", "split")
-        rows = materialize(matrix.join(split, "loan_id"))
+        rows = matrix.join(split, "loan_id")
     else:
         # The split keeps every input column, so no join back on the keys is
         # needed (card_id is NULL for holders without a card).
-        rows = materialize(stratified_split(matrix, "label", KEYS, TEST_SHARE, SEED))
+        rows = stratified_split(matrix, "label", KEYS, TEST_SHARE, SEED)
     model = train_forest(rows.where(F.col("split") == "train"), DUMMY_PREDICTORS, KEYS, preset="deep", seed=SEED)
     scored = score(model, rows, DUMMY_PREDICTORS)
     scores = scored.select(*KEYS, "split", F.col("label").cast("int").alias("label"), "probability", "prediction")
