@@ -14,18 +14,22 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from loanlens.plans import balances, borrowers, cleaning, features, model, profiles, streams
 
 _MODULES = (cleaning, borrowers, balances, profiles, features, model, streams)
 
 
 def jobs() -> dict[str, object]:
-    """Every public job of the plan modules: functions of (spark, base_dir)."""
+    """Every public job of the plan modules: functions of (spark, base_dir)
+    returning a DataFrame."""
     out = {}
     for mod in _MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and not name.startswith("_"):
-                if list(inspect.signature(fn).parameters) == ["spark", "base_dir"]:
+                sig = inspect.signature(fn)
+                if list(sig.parameters) == ["spark", "base_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
                     out[name] = fn
     return out
 

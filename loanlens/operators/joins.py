@@ -19,7 +19,7 @@ from loanlens.functions.dates import days_between
 def _flagged(df: DataFrame, key: str, side: int, alias: str) -> DataFrame:
     k = F.col(key)
     key_type = df.schema[key].dataType
-    spread = F.xxhash64(*[F.col(c) for c in df.columns if c != key]).cast(key_type)
+    spread = F.xxhash64(F.lit(side), *[F.col(c) for c in df.columns if c != key]).cast(key_type)
     # coalesce with a literal makes the join value provably non-NULL, so the
     # optimizer adds no is-not-NULL filter that would evaluate the hash.
     value = F.coalesce(k, spread, F.lit(0).cast(key_type))
