@@ -48,6 +48,7 @@ class FormulaJobResult:
     test_scores: DataFrame
     model: RandomForestClassificationModel
     predictors: list[str]
+    cleaned: dict[str, DataFrame]
 
 
 def formula_rows(formula_table: DataFrame, levels: dict[str, list[str]] | None = None) -> tuple[DataFrame, list[str]]:
@@ -70,7 +71,8 @@ def run_formula_job(cleaned: dict[str, DataFrame]) -> FormulaJobResult:
     borrowers = joins.borrower_table(cleaned["account"], cleaned["disposition"], cleaned["loan"], cleaned["client"], cleaned["card"])
     stats = lookback.lookback_features(cleaned["loan"], cleaned["trans"])
     table = materialize(feat.feature_table_formula(feat.borrower_features(borrowers, stats)))
-    audit = profiling.null_audit(table)
+    # Missing values are counted before training, as a small stored table.
+    audit = materialize(profiling.null_audit(table), "null-audit")
     rows, model, predictors = fit_formula_forest(table)
     test = score(model, rows.where(F.col("split") == "test"), predictors)
     auc = metrics.roc_auc(test.select(F.col("label"), F.col("probability").alias("score")))
@@ -81,7 +83,7 @@ def run_formula_job(cleaned: dict[str, DataFrame]) -> FormulaJobResult:
     )
     summary = profiling.combine_rows(counts, auc).select("n_rows", "n_train", "n_test", F.col("auc").alias("test_auc"))
     scores = test.select(*KEYS, F.col("label").cast("int").alias("label"), "probability", "prediction")
-    return FormulaJobResult(summary, audit, scores, model, predictors)
+    return FormulaJobResult(summary, audit, scores, model, predictors, cleaned)
 
 
 def run_formula_job_on_catalog(spark: SparkSession, database: str | None = None) -> FormulaJobResult:
@@ -111,6 +113,7 @@ class DummyJobResult:
     roc: DataFrame
     top20: DataFrame
     model: RandomForestClassificationModel
+    cleaned: dict[str, DataFrame]
 
 
 def fit_dummy_forest(matrix: DataFrame, split_by_loan: bool = False) -> tuple[DataFrame, RandomForestClassificationModel]:
@@ -169,9 +172,13 @@ def run_dummy_job(
     ``drop`` the row, or ``error``). ``split_by_loan`` and
     ``card_as_of_loan`` remove the two leaks of the plain job: co-holders of
     a loan on both sides of the split, and cards issued after the loan."""
-    shapes = profiling.table_shapes(raw)
+    # Input profile first: table shapes and loan status counts, stored as
+    # small tables before any modelling work.
+    shapes = materialize(profiling.table_shapes(raw), "table-shapes")
     cleaned = clean_all(raw)
-    status_counts = profiling.value_counts(cleaned["loan"], "status")
+    status_counts = materialize(profiling.value_counts(cleaned["loan"], "status"), "status-counts").orderBy(
+        F.col("n").desc(), F.col("status").asc_nulls_first()
+    )
     borrowers = joins.borrower_table(cleaned["account"], cleaned["disposition"], cleaned["loan"], cleaned["client"], cleaned["card"])
     stats = lookback.lookback_features(cleaned["loan"], cleaned["trans"])
     dummies = feat.feature_table_dummies(feat.borrower_features(borrowers, stats), card_as_of_loan=card_as_of_loan)
@@ -188,6 +195,7 @@ def run_dummy_job(
         roc=metrics.roc_curve(test.withColumnRenamed("probability", "score")),
         top20=top_k(importance, "importance", 20, "feature"),
         model=model,
+        cleaned=cleaned,
     )
 
 
