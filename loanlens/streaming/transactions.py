@@ -67,14 +67,29 @@ def _update_log_writer(sink: str):
     return write
 
 
-def read_update_log(spark: SparkSession, sink: str, key: str) -> DataFrame:
-    """Latest row per key of an update log."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_update_log(spark: SparkSession, sink: str, key: str, schema: str) -> DataFrame:
+    """Latest row per key of an update log whose rows have ``schema`` (DDL,
+    without the batch id). Before the first micro-batch the log is empty."""
+    if not _exists(spark, sink):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(sink)
     values = [c for c in log.columns if c not in (key, "batch_id")]
     latest = log.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(key, "_v.*")
 
 
+_ACCOUNT_STATE = (
+    "account_id BIGINT, n_trans BIGINT, min_balance DECIMAL(18,2), max_balance DECIMAL(18,2), "
+    "sum_balance DECIMAL(28,2), n_balance BIGINT"
+)
+
+
 # ------------------------------------------------------------ deduplication
 
 
@@ -132,7 +147,7 @@ def account_stats_stream(
 
 def read_account_stats(spark: SparkSession, sink: str) -> DataFrame:
     """Current per-account statistics from the update log."""
-    latest = read_update_log(spark, sink, "account_id")
+    latest = read_update_log(spark, sink, "account_id", _ACCOUNT_STATE)
     return latest.select(
         "account_id",
         "n_trans",
@@ -185,10 +200,5 @@ def read_lookback(spark: SparkSession, loan: DataFrame, sink: str, months: Seque
     windows without transactions."""
     anchors = loan_anchors(loan).select("loan_id", "account_id")
     cols = [f"{s}{m}" for m in sorted(months) for s in ("min", "max", "mean")]
-    try:
-        latest = read_update_log(spark, sink, "loan_id")
-    except Exception as err:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(err) and "PATH_NOT_FOUND" not in str(err):
-            raise
-        return anchors.select("loan_id", "account_id", *[F.lit(None).cast("double").alias(c) for c in cols])
+    latest = read_update_log(spark, sink, "loan_id", "loan_id BIGINT, " + ", ".join(f"{c} DOUBLE" for c in cols))
     return anchors.join(latest, "loan_id", "left").select("loan_id", "account_id", *cols)

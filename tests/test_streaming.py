@@ -77,3 +77,12 @@ def test_lookback_stream_matches_batch(spark, odd, arrivals):
     got = st.read_lookback(spark, loan, sink)
     want = lookback_features(loan, clean_trans(read_table(spark, odd, "trans")))
     assert _rows(got) == _rows(want)
+
+
+def test_readers_before_the_first_batch(spark, odd):
+    run = tempfile.mkdtemp(prefix="stream-empty-")
+    loan = clean_loan(read_table(spark, odd, "loan"))
+    assert st.read_account_stats(spark, f"{run}/none").count() == 0
+    got = st.read_lookback(spark, loan, f"{run}/none")
+    assert got.count() == loan.where("date IS NOT NULL").count()
+    assert got.where("min6 IS NOT NULL").count() == 0
