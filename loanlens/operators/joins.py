@@ -39,6 +39,9 @@ def outer_join(left: DataFrame, right: DataFrame, key: str, how: str = "full") -
     """
     if how not in ("full", "left"):
         raise ValueError(f"unsupported join type: {how}")
+    if how == "left":
+        # Right rows without a key can neither match nor appear in the result.
+        right = right.where(F.col(key).isNotNull())
     lf, rf = _flagged(left, key, 1, "l"), _flagged(right, key, 2, "r")
     cond = (F.col("l._l_f") == F.col("r._r_f")) & (F.col("l._l_v") == F.col("r._r_v"))
     joined = lf.join(rf, cond, how)
