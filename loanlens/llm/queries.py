@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import packing, token_counts, tree_bpe
+from loanlens.llm import exact_dedup, packing, simhash, token_counts, top_k, tree_bpe
 from loanlens.llm.common import read, tokenizer_file
 
 
@@ -27,3 +27,19 @@ def encoded_and_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts.token_counts(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and the document that stays."""
+    return exact_dedup.exact_duplicates(read(spark, base_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near duplicates it is in."""
+    return simhash.near_duplicates(read(spark, base_dir, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    vectors = read(spark, base_dir, "embeddings")
+    return top_k.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
