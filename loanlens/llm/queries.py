@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import exact_dedup, packing, simhash, token_counts, top_k, tree_bpe
+from loanlens.llm import exact_dedup, packing, secret_scan, simhash, token_counts, top_k, tree_bpe
 from loanlens.llm.common import read, tokenizer_file
 
 
@@ -43,3 +43,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     vectors = read(spark, base_dir, "embeddings")
     return top_k.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets of every document, with those that only one or two sources hold."""
+    found = secret_scan.spans_by_text(secret_scan.scan(read(spark, base_dir, "documents"), "doc_id", "source"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_mixed", "n_live", "n_shared")
