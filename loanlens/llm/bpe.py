@@ -34,7 +34,7 @@ class Vocabulary:
     def __init__(self, ids: dict[bytes, int], merges: dict[tuple[bytes, bytes], int] | None = None):
         self.ids, self.merges = ids, merges
         self.longest = max(map(len, ids))
-        self.fits = RecentCache(lambda pair: self.merge(pair[0] + pair[1]) == [*pair], 1_000_000)
+        self.fits = RecentCache(lambda pair: self.merge(pair[0] + pair[1]) == [*pair])
 
     @classmethod
     def from_ranks(cls, data: bytes) -> Vocabulary:

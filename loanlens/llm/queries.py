@@ -3,10 +3,10 @@ used in production. Texts, ids and bytes are reduced to digests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import exact_dedup, packing, secret_scan, simhash, token_counts, top_k, tree_bpe
+from loanlens.llm import exact_dedup, packing, secret_scan, simhash, token_counts, top_k, toxicity, tree_bpe
 from loanlens.llm.common import read, tokenizer_file
 
 
@@ -49,3 +49,16 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets of every document, with those that only one or two sources hold."""
     found = secret_scan.spans_by_text(secret_scan.scan(read(spark, base_dir, "documents"), "doc_id", "source"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_mixed", "n_live", "n_shared")
+
+
+def fold(folds: int) -> Column:
+    """Which of ``folds`` parts a document is in, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
+    model = toxicity.fit(docs, labels.where(fold(5) != 0))
+    scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), toxicity.score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
