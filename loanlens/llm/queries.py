@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import exact_dedup, packing, secret_scan, simhash, token_counts, top_k, toxicity, tree_bpe
+from loanlens.llm import exact_dedup, hidden_markov, packing, secret_scan, simhash, token_counts, top_k, toxicity, tree_bpe
 from loanlens.llm.common import read, tokenizer_file
 
 
@@ -62,3 +62,8 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(fold(5) != 0))
     scored = docs.select("doc_id", (fold(5) == 0).alias("held_out"), toxicity.score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    return hidden_markov.scores(read(spark, base_dir, "documents"), fold(7) == 2)
