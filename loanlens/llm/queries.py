@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import exact_dedup, hidden_markov, packing, secret_scan, simhash, token_counts, top_k, toxicity, tree_bpe
+from loanlens.llm import exact_dedup, hidden_markov, packing, repeated_phrases, secret_scan, simhash, token_counts, top_k, toxicity, tree_bpe
 from loanlens.llm.common import read, tokenizer_file
 
 
@@ -67,3 +67,9 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of them."""
     return hidden_markov.scores(read(spark, base_dir, "documents"), fold(7) == 2)
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document without passages that an earlier one has."""
+    left = repeated_phrases.remove_repeats(read(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
