@@ -7,12 +7,15 @@ that fits under all three and leaves the least behind.
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,31 +23,49 @@ from tokenizers import Tokenizer
 from loanlens.llm.common import RecentCache, texts
 from loanlens.session import materialize
 
-# White space to str.split that the tokenizers keep as characters.
-SEPARATORS = dict.fromkeys(range(0x1C, 0x20))
+# White space to str.split that tokenizers keep as characters.
+SEPARATORS = regex.compile(r"[\x1C-\x1F]")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, word by word, so
-    that each distinct word is encoded once."""
+    """Encodes texts with a tokenizer that lower-cases, drops white space and
+    marks the ends of words, so that each distinct word is encoded once."""
 
     def __init__(self, tokenizer: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
+        settings = json.loads(tokenizer)
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
-        self.known = RecentCache(lambda word: self.look_up([word])[0])
-
-    def look_up(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.special = [t["content"] for t in settings["added_tokens"]]
+        self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for t, i in settings["model"]["vocab"].items() if t.endswith(settings["model"]["end_of_word_suffix"])]] = True
+        self.known, self.parts = RecentCache(self.encode_alone), RecentCache(self.encode_alone)
+
+    def encode_alone(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new Latin words together: cut them as the tokenizer does, put
+        the new parts in one line and find their ends in its ids. Others are
+        encoded alone when they are met."""
+        new = [w for w in words if w not in self.known and w not in self.known.old and max(w) < "\u0250" and not any(s in w for s in self.special)]
+        cut = [self.split.findall(w.lower()) for w in new]
+        parts = list({p for c in cut for p in c if p not in self.parts and p not in self.parts.old})
+        for at in range(0, len(parts), 1000):
+            line = parts[at : at + 1000]
+            ids = np.frombuffer(self.encode_alone(" ".join(line)), "<u4")
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            for part, start, end in zip(line, [0, *ends], ends, strict=False):
+                self.parts.put(part, ids.data.cast("B")[start:end].tobytes())
+        for word, c in zip(new, cut, strict=True):
+            self.known.put(word, b"".join(map(self.parts.__getitem__, c)))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if any(map(text.__contains__, map(chr, SEPARATORS))):
-                yield self.look_up([text])[0]
-                continue
-            words = text.split()
-            new = [w for w in set(words) if w not in self.known and w not in self.known.old]
-            for word, ids in zip(new, self.look_up(new), strict=True):
-                self.known.put(word, ids)
-            yield b"".join(map(self.known.__getitem__, words))
+        for at in range(0, len(texts), 500):
+            words = [[text] if SEPARATORS.search(text) else text.split() for text in texts[at : at + 500]]
+            self.learn(set().union(*words))
+            for of_text in words:
+                yield b"".join(map(self.known.__getitem__, of_text))
 
 
 @lru_cache(1)
