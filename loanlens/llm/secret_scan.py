@@ -23,7 +23,7 @@ KINDS = {
     "assign": ASSIGNMENT,
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "mixed": r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}",
+    "mixed": r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}",
 }
 BASE = ("assign", "access", "hex")
 ASSIGNED_LENGTH = 12
@@ -61,14 +61,15 @@ def scan(docs: DataFrame, repository_col: str, owner_col: str, max_owners: int =
     kind. Repeated rows are reported one by one. Null owners count as none.
     """
     stored = materialize(candidates(docs, repository_col, owner_col, id_col, text_col), "secrets")
-    found = stored.where(F.col("kind").isNotNull())
-    spread = found.groupBy(F.sha2("value", 256).alias("value_sha256")).agg(F.count_distinct("repository").alias("n_repositories"), F.count_distinct("owner").alias("n_owners"))
-    known = stored.withColumn("value_sha256", F.sha2("value", 256)).join(spread, "value_sha256", "left").withColumn("live", F.col("n_owners") <= max_owners)
+    found = stored.where(F.col("kind").isNotNull()).withColumn("value_sha256", F.sha2("value", 256))
+    spread = found.groupBy("value_sha256").agg(F.count_distinct("repository").alias("n_repositories"), F.count_distinct("owner").alias("n_owners"))
+    known = found.join(spread, "value_sha256").withColumn("live", F.col("n_owners") <= max_owners)
     short = (F.col("kind") == "assign") & (F.length("value") < ASSIGNED_LENGTH)
     example = (F.col("kind") == "mixed") & ~F.col("live")
-    dropped = F.coalesce(short | example, F.lit(False))
+    dropped = short | example
     shown = ("kind", "start", "end", "value", "n_repositories", "n_owners", "live")
-    return known.select("row", "doc_id", "text_sha256", *(F.when(~dropped, F.col(c)).alias(c) for c in shown))
+    secrets = known.select("row", "doc_id", "text_sha256", *(F.when(~dropped, F.col(c)).alias(c) for c in shown))
+    return secrets.unionByName(stored.where(F.col("kind").isNull()).select("row", "doc_id", "text_sha256"), allowMissingColumns=True)
 
 
 def spans_by_text(secrets: DataFrame) -> DataFrame:
