@@ -40,9 +40,17 @@ def grams(word: str) -> set[str]:
 def evidence(toxic: Iterable[set[str]], clean: Iterable[set[str]], least: int = 3) -> dict[str, float]:
     """For all that occurs in ``least`` documents: the logarithm of how much more
     often it does in toxic ones, drawn towards zero where documents are few."""
-    (a, n), (b, m) = ((Counter(x for doc in docs for x in doc), len(docs)) for docs in (list(toxic), list(clean)))
-    both = {x: (a[x], b[x]) for x in a.keys() | b.keys() if a[x] + b[x] >= least}
-    return {x: (i + j) / (i + j + 2) * math.log((i + 0.5) / (n + 1) * (m + 1) / (j + 0.5)) for x, (i, j) in both.items()}
+    (a, n), (b, m) = map(document_counts, (toxic, clean))
+    both = ((x, a[x], b[x]) for x in a.keys() | b.keys() if a[x] + b[x] >= least)
+    return {x: (i + j) / (i + j + 2) * math.log((i + 0.5) / (n + 1) * (m + 1) / (j + 0.5)) for x, i, j in both}
+
+
+def document_counts(docs: Iterable[set[str]]) -> tuple[Counter, int]:
+    """In how many documents each item is, and how many there are; one at a time is held."""
+    found, n = Counter(), 0
+    for n, items in enumerate(docs, 1):
+        found.update(items)
+    return found, n
 
 
 class Model:
@@ -54,10 +62,9 @@ class Model:
         half = np.zeros(len(labels), bool)
         for label in (0, 1):
             half[np.flatnonzero(labels == label)[::2]] = True
-        words = [{core(w) for w in text.split()} for text in docs]
-        split = [[w for w, h, y in zip(words, half, labels, strict=True) if h and y == label] for label in (1, 0)]
-        self.of_word = evidence(*split)
-        found = evidence(*([set().union(*map(grams, w)) for w in part] for part in split))
+        words = lambda label: ({core(w) for w in t.split()} for t, h, y in zip(docs, half, labels, strict=True) if h and y == label)
+        self.of_word = evidence(words(1), words(0))
+        found = evidence(*((set().union(*map(grams, w)) for w in words(label)) for label in (1, 0)))
         self.of_gram = {g: x for g, x in found.items() if abs(x) >= WEAK}
         self.codes = RecentCache(self.code)
         grid = np.stack(np.meshgrid(*[np.linspace(-1, 1, LEVELS)] * 3, indexing="ij"), -1).reshape(-1, 3)
@@ -87,9 +94,12 @@ class Model:
         importance = np.where(labels == 1, shares[1] / labels.mean(), shares[0] / (1 - labels.mean())).astype(np.float32)
         features = self.network.features.sum(1)
         best = np.stack([w[np.argmax(np.maximum(features[w], 0).sum(1))] for w in docs])
-        balanced = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())).astype(np.float32)
+        start = np.stack([w[0] for w, y in zip(docs, labels, strict=True) if y == 0])
+        start[np.arange(WINDOW) >= (np.arange(len(start)) % (WINDOW // 2))[:, None]] = 0  # so short and empty texts are known
+        known = np.concatenate([labels, np.zeros(len(start))]).astype(np.float32)
+        balanced = np.where(known == 1, 0.5 / known.mean(), 0.5 / (1 - known.mean())).astype(np.float32)
         for _ in range(rounds):
-            self.network.fit(best, labels.astype(np.float32), balanced, max(4, 3000 // len(docs)))
+            self.network.fit(np.concatenate([best, start]), known, balanced, max(4, 3000 // len(docs)))
             scores, owner = self.scored(docs)
             top = np.lexsort((-scores, owner))[np.searchsorted(owner, np.arange(len(docs)))]
             best, highest = np.concatenate(docs)[top], scores[top]
