@@ -39,7 +39,7 @@ class WordEncoder:
         self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.last[[i for t, i in settings["model"]["vocab"].items() if t.endswith(settings["model"]["end_of_word_suffix"])]] = True
-        self.known, self.parts = RecentCache(self.encode_alone), RecentCache(self.encode_alone)
+        self.known, self.parts = RecentCache(self.encode_alone, 500_000), RecentCache(self.encode_alone)
 
     def encode_alone(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -48,17 +48,20 @@ class WordEncoder:
         """Encode new Latin words together: cut them as the tokenizer does, put
         the new parts in one line and find their ends in its ids. Others are
         encoded alone when they are met."""
-        new = [w for w in words if w not in self.known and w not in self.known.old and max(w) < "\u0250" and not any(s in w for s in self.special)]
-        cut = [self.split.findall(w.lower()) for w in new]
+        new = [w for w in words if w not in self.known and w not in self.known.old and max(w) < "\u0250"]
+        if any(s in w for s in self.special for w in new if s[0] in w):
+            new = [w for w in new if not any(s in w for s in self.special)]
+        cut = [(w,) if w.isalpha() else self.split.findall(w) for w in map(str.lower, new)]
         parts = list({p for c in cut for p in c if p not in self.parts and p not in self.parts.old})
         for at in range(0, len(parts), 1000):
             line = parts[at : at + 1000]
-            ids = np.frombuffer(self.encode_alone(" ".join(line)), "<u4")
-            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
-            for part, start, end in zip(line, [0, *ends], ends, strict=False):
-                self.parts.put(part, ids.data.cast("B")[start:end].tobytes())
+            spelled = self.encode_alone(" ".join(line))
+            ends = (4 * np.flatnonzero(self.last[np.frombuffer(spelled, "<u4")]) + 4).tolist()
+            if len(ends) == len(line):  # else each is encoded alone when it is met
+                for part, start, end in zip(line, [0, *ends[:-1]], ends, strict=True):
+                    self.parts.put(part, spelled[start:end])
         for word, c in zip(new, cut, strict=True):
-            self.known.put(word, b"".join(map(self.parts.__getitem__, c)))
+            self.known.put(word, self.parts[c[0]] if len(c) == 1 else b"".join(map(self.parts.__getitem__, c)))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 500):

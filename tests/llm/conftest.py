@@ -17,7 +17,7 @@ def prose(seed: int, words: int) -> str:
 def odd_texts():
     long = prose(1, 3000)
     return [
-        (1, long), (2, None), (3, ""), (4, " \t\n "), (5, "one"), (6, "one two"), (7, "naïve  Ünïcode 日本語 👩‍👩‍👧 \x1c\x00 end\n"), (8, prose(2, 120)), (9, prose(2, 120)),
+        (1, long), (2, None), (3, ""), (4, " \t\n "), (5, "one"), (6, "one two"), (7, "naïve İstanbul Ünïcode 日本語 👩‍👩‍👧 \x1c\x00 end\n"), (8, prose(2, 120)), (9, prose(2, 120)),
         (9, prose(2, 120)), (10, prose(2, 119) + " other"), (11, "intro " + prose(2, 80) + " outro"), (None, prose(2, 120)), (None, None), (12, "a" * 20000), (13, "the " * 5000), (14, "<|endoftext|>x"), (15, long + " tail"),
     ]
 
