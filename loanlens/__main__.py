@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from loanlens.plans import balances, borrowers, cleaning, features, model, profiles, streams
+from loanlens.plans import balances, borrowers, cleaning, features, model, profiles, risk, streams
 
 _MODULES = (cleaning, borrowers, balances, profiles, features, model, streams)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.dates import checked_date
 from loanlens.functions.text import strip_quotes
 
-_VALID = r"^[0-9]{5,6}$"
+_VALID = r"^[0-9]{5,6}\z"  # unlike $, \z lets no line break follow
 
 
 def _valid_digits(c) -> tuple[Column, Column]:

@@ -48,7 +48,7 @@ def date_from_digits(digits: Column, century: str = "19") -> Column:
     iso = F.concat(
         F.lit(century), F.substring(six, 1, 2), F.lit("-"), F.substring(six, 3, 2), F.lit("-"), F.substring(six, 5, 2)
     )
-    return F.when(digits.rlike(r"^[0-9]{5,6}$"), iso.try_cast("date"))
+    return F.when(digits.rlike(r"^[0-9]{5,6}\z"), iso.try_cast("date"))
 
 
 def parse_compact_date(c: str | Column, century: str = "19") -> Column:

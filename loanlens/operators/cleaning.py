@@ -60,6 +60,10 @@ def clean_disposition(raw: DataFrame) -> DataFrame:
     return stage.select("disp_id", "client_id", "account_id", recode_exact("type", DISPOSITION_TYPE).alias("type"))
 
 
+# Plain decimal numbers; a cast alone also takes 12d, NaN and Infinity.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def clean_district(raw: DataFrame) -> DataFrame:
     """District census table with named columns; the 1995 unemployment rate and
     crime count become numbers, with '?' or other non-numbers as NULL."""
@@ -67,10 +71,8 @@ def clean_district(raw: DataFrame) -> DataFrame:
     cols = []
     for raw_name, name in zip(src, DISTRICT_COLUMNS, strict=True):
         c = F.col(raw_name)
-        if raw_name == "a12":
-            c = c.try_cast("double")
-        elif raw_name == "a15":
-            c = c.try_cast("int")
+        if raw_name in ("a12", "a15"):
+            c = F.when(c.rlike(_NUMBER), c.try_cast("double" if raw_name == "a12" else "int"))
         cols.append(c.alias(name))
     return raw.select(*cols)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.codes import BAD_STATUS, GOOD_STATUS
 from loanlens.functions.dates import epoch_seconds
 from loanlens.functions.text import strip_quotes
+from loanlens.operators.joins import salted_join
 from loanlens.operators.lookback import STAT_COLUMNS
 
 KEYS = ["loan_id", "disp_id", "card_id"]
@@ -106,7 +107,10 @@ def feature_table_dummies(with_stats: DataFrame, card_as_of_loan: bool = False)
     """One row per borrower: 34 numeric predictors and ``response``; NULLs kept.
 
     ``card_as_of_loan`` counts only cards issued on or before the loan date,
-    so cards issued later do not leak into the predictors."""
+    so cards issued later do not leak into the predictors, nor does their type."""
+    if card_as_of_loan:
+        known = presence_flag("date_card", as_of="date_loan") == 1
+        with_stats = with_stats.withColumn("type_card", F.when(known, F.col("type_card")))
     return with_stats.select(
         *KEYS,
         *epoch_columns(),
@@ -138,64 +142,54 @@ def feature_table_formula(with_stats: DataFrame) -> DataFrame:
     )
 
 
-def frequency_levels(df: DataFrame, cols: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
-    """Distinct non-NULL values of each column in ``cols``, most frequent first,
-    ties by value, from one aggregation.
-
-    Only the per-level counts reach the driver, never rows; more than
-    ``max_levels`` levels in a column is an error rather than an unbounded
-    collect.
-    """
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("level")) for c in cols]))
-    counts = (
-        df.select(pairs.alias("p"))
-        .select("p.col", "p.level")
-        .where(F.col("level").isNotNull())
-        .groupBy("col", "level")
-        .count()
-    )
-    rows = counts.orderBy("col", F.col("count").desc(), F.col("level").asc()).limit(len(cols) * (max_levels + 1)).collect()
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        out[r["col"]].append(r["level"])
-    for c, lv in out.items():
-        if len(lv) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels")
-    return out
-
-
-def formula_dummies(df: DataFrame, categorical: Sequence[str], levels: dict[str, list[str]] | None = None) -> tuple[list[Column], list[str]]:
-    """Dummy columns for text predictors, ranked by frequency with the last
-    (rarest) level dropped: 1.0 on an exact match, 0.0 otherwise and for NULL."""
-    missing = [c for c in categorical if not levels or c not in levels]
-    found = frequency_levels(df, missing) if missing else {}
-    cols, names = [], []
-    for c in categorical:
-        lv = levels[c] if levels and c in levels else found[c]
-        for level in lv[:-1]:
-            name = f"{c}_{level}"
-            cols.append(F.when(F.col(c) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name))
-            names.append(name)
-    return cols, names
-
-
-def formula_encode(df: DataFrame, numeric: Sequence[str] = FORMULA_NUMERIC, categorical: Sequence[str] = FORMULA_CATEGORICAL, label: str = "response", levels: dict[str, list[str]] | None = None) -> tuple[DataFrame, list[str]]:
-    """Wide formula encoding: keys, numeric predictors as DOUBLE (NULL kept),
-    dummy columns and ``label`` as DOUBLE. Returns the frame and the ordered
-    predictor names."""
-    dummy_cols, dummy_names = formula_dummies(df, categorical, levels)
-    wide = df.select(
-        *KEYS,
-        *[F.col(c).cast("double").alias(c) for c in numeric],
-        *dummy_cols,
-        F.col(label).cast("double").alias("label"),
-    )
-    return wide, list(numeric) + dummy_names
-
-
-def formula_long(wide: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """Long form (keys, feature, value, label) of a wide encoding."""
-    return wide.unpivot([*KEYS, "label"], list(predictors), "feature", "value").select(*KEYS, "feature", "value", "label")
+def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, level, n): rows per distinct non-NULL value of each column."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level")) for c in cols]))
+    found = df.select(pairs.alias("p")).select("p.*").where(F.col("level").isNotNull())
+    return found.groupBy("column", "level").agg(F.count(F.lit(1)).alias("n"))
+
+
+def formula_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``level_counts`` without the last level of each column, where the most
+    frequent comes first and ties go by value."""
+    counts = level_counts(df, cols)
+    last = counts.groupBy("column").agg(F.max(F.struct(-F.col("n"), "level"))["level"].alias("last"))
+    return counts.join(last, "column").where(F.col("level") != F.col("last")).drop("last")
+
+
+def found_levels(df: DataFrame, cols: Sequence[str], keep: Sequence[str], levels: DataFrame | None = None) -> DataFrame:
+    """Long indicators (``keep``, feature, value): for each row of ``df`` and each
+    of ``levels`` (by default all found), feature ``<column>_<level>`` is 1.0 on
+    an exact match, else 0.0, also for NULL. Levels are values in a table,
+    joined by column name, so any text and any number of them will do."""
+    levels = level_counts(df, cols) if levels is None else levels
+    own = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("own")) for c in cols]))
+    rows = df.select(*keep, own.alias("p")).select(*keep, "p.*")
+    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    value = F.when(F.col("own") == F.col("level"), F.lit(1.0)).otherwise(F.lit(0.0))
+    return salted_join(rows, levels, "column", salts).select(*keep, F.concat_ws("_", "column", "level").alias("feature"), value.alias("value"))
+
+
+def formula_encode(df: DataFrame, numeric: Sequence[str] = FORMULA_NUMERIC, categorical: Sequence[str] = FORMULA_CATEGORICAL, label: str = "response") -> tuple[DataFrame, dict[str, str]]:
+    """Wide formula encoding for training: keys, numeric predictors as DOUBLE
+    (NULL kept), indicators of the levels and ``label`` as DOUBLE.
+
+    Indicator columns are numbered, since a level may hold any text. Returns the
+    frame and the feature that each predictor column stands for, in order. The
+    levels reach the driver, as they are what the model is made of."""
+    levels = formula_levels(df, categorical).orderBy("column", F.desc("n"), "level").collect()
+    names = {f"{r['column']}_{i}": (r["column"], r["level"]) for i, r in enumerate(levels)}
+    dummies = [F.when(F.col(c) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name) for name, (c, level) in names.items()]
+    wide = df.select(*KEYS, *[F.col(c).cast("double").alias(c) for c in numeric], *dummies, F.col(label).cast("double").alias("label"))
+    return wide, {c: c for c in numeric} | {name: f"{c}_{level}" for name, (c, level) in names.items()}
+
+
+def formula_long(df: DataFrame, numeric: Sequence[str] = FORMULA_NUMERIC, categorical: Sequence[str] = FORMULA_CATEGORICAL, label: str = "response") -> DataFrame:
+    """Long form (keys, feature, value, label) of the formula encoding."""
+    rows = df.withColumn("label", F.col(label).cast("double"))
+    numbers = rows.select(*KEYS, "label", *[F.col(c).cast("double").alias(c) for c in numeric]).unpivot([*KEYS, "label"], list(numeric), "feature", "value")
+    dummies = found_levels(rows, categorical, [*KEYS, "label"], formula_levels(df, categorical))
+    return numbers.unionByName(dummies).select(*KEYS, "feature", "value", "label")
 
 
 def feature_matrix(dummies: DataFrame, missing: str = "fill", fill_value: float = 0.0, predictors: Sequence[str] = DUMMY_PREDICTORS) -> DataFrame:

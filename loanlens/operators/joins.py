@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import days_between
+from loanlens.session import materialize
 
 
 def _flagged(df: DataFrame, key: str, side: int, alias: str) -> DataFrame:
@@ -62,29 +63,21 @@ def account_holders(account: DataFrame, disposition: DataFrame) -> DataFrame:
     )
 
 
-def join_stages(
-    account: DataFrame, disposition: DataFrame, loan: DataFrame, client: DataFrame, card: DataFrame
-) -> dict[str, DataFrame]:
-    """The borrower table's joins, stage by stage, on cleaned tables.
-
-    account full join disposition on account_id; left join loan on
-    account_id; full join client on client_id; full join card on disp_id;
-    then rows with a loan. Returns each intermediate result by stage name.
-    """
-    holders = account_holders(account, disposition).withColumnRenamed("district_id", "district_id_bank")
-    loans = loan.withColumnsRenamed({"date": "date_loan"})
-    with_loan = outer_join(holders, loans, "account_id", "left")
-    clients = client.withColumnRenamed("district_id", "district_id_client")
-    with_client = outer_join(with_loan, clients, "client_id", "full")
-    cards = card.withColumnsRenamed({"type": "type_card", "issued": "date_card"})
-    with_card = outer_join(with_client, cards, "disp_id", "full")
-    loan_rows = with_card.where(F.col("loan_id").isNotNull())
+def join_audit(account: DataFrame, disposition: DataFrame, loan: DataFrame, client: DataFrame, card: DataFrame) -> dict[str, DataFrame]:
+    """The keys that remain after each join of the full tables, by stage name,
+    to see where rows appear or get lost: accounts with their holders, then
+    loans, clients and cards, and finally the rows with a loan. Each stage is
+    stored once and feeds the next."""
+    holders = materialize(outer_join(account.select("account_id"), disposition.select("account_id", "disp_id", "client_id"), "account_id"), "join-audit")
+    with_loan = materialize(outer_join(holders, loan.select("account_id", "loan_id"), "account_id", "left"), "join-audit")
+    with_client = materialize(outer_join(with_loan, client.select("client_id"), "client_id"), "join-audit")
+    with_card = materialize(outer_join(with_client, card.select("disp_id", "card_id"), "disp_id"), "join-audit")
     return {
         "account_disposition": holders,
         "with_loan": with_loan,
         "with_client": with_client,
         "with_card": with_card,
-        "loan_rows": loan_rows,
+        "loan_rows": with_card.where(F.col("loan_id").isNotNull()),
     }
 
 
@@ -118,10 +111,17 @@ def borrower_table(
 
     A loan gets one row per disposition of its account, one row with NULL
     holder columns when its account exists but has no disposition, and no row
-    when its account is in neither account nor disposition. Catalyst turns the
-    later outer joins into left joins because of the final loan filter.
+    when its account is in neither account nor disposition. The few loans come
+    first, so accounts and holders without one are never carried along; both
+    joins on ``account_id`` use one partitioning of the loans.
     """
-    return join_stages(account, disposition, loan, client, card)["loan_rows"].select(*BORROWER_COLUMNS)
+    loans = loan.withColumnsRenamed({"date": "date_loan"}).where(F.col("account_id").isNotNull())
+    accounts = account.select("account_id", F.col("district_id").alias("district_id_bank"), "frequency", F.col("date").alias("date_acct"), F.col("account_id").alias("_account"))
+    holders = disposition.select("account_id", "disp_id", "client_id", F.col("type").alias("type_disp"), F.col("account_id").alias("_holder"))
+    known = loans.join(accounts, "account_id", "left").join(holders, "account_id", "left").where(F.coalesce("_account", "_holder").isNotNull())
+    with_client = outer_join(known, client.withColumnRenamed("district_id", "district_id_client"), "client_id", "left")
+    cards = card.withColumnsRenamed({"type": "type_card", "issued": "date_card"})
+    return outer_join(with_client, cards, "disp_id", "left").select(*BORROWER_COLUMNS)
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, salts: int = 8, salt_cols: list[str] | None = None) -> DataFrame:

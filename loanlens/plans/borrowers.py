@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.operators import joins
-from loanlens.operators.features import KEYS, epoch_columns, one_hot, presence_flag
+from loanlens.operators.features import KEYS, ONE_HOT_LEVELS, epoch_columns, found_levels, one_hot, presence_flag
 from loanlens.operators.lookback import distinct_loan_trans
 from loanlens.operators.profiling import stage_counts
 from loanlens.plans.cleaning import CLEANED_CTES
 from loanlens.plans.sqlparts import epoch
-from loanlens.plans.tables import borrowers, cleaned, stages
+from loanlens.plans.tables import borrowers, cleaned
+from loanlens.session import materialize
 
 
 def account_disposition_full_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def borrower_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count after each join of the borrower table and after the loan filter."""
-    return stage_counts(stages(spark, base_dir))
+    return stage_counts(joins.join_audit(*(cleaned(spark, base_dir, t) for t in ("account", "disposition", "loan", "client", "card"))))
 
 
 def trans_with_loan_age(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,6 +61,12 @@ def one_hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return borrowers(spark, base_dir).select(*KEYS, *one_hot())
 
 
+def one_hot_found_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """0/1 indicators of every frequency, holder type and card type that occurs."""
+    rows = borrowers(spark, base_dir).select(*KEYS, *ONE_HOT_LEVELS)
+    return found_levels(materialize(rows, "categories"), list(ONE_HOT_LEVELS), KEYS).withColumn("value", F.col("value").cast("int"))
+
+
 ACCOUNT_DISPOSITION_FULL_JOIN_SQL = CLEANED_CTES + """
 SELECT coalesce(a.account_id, d.account_id) AS account_id, a.district_id, a.frequency, a.date AS date_acct,
        d.disp_id, d.client_id, d.type AS type_disp

@@ -207,5 +207,6 @@ CLEANED_CTES = (
     "client_c AS (" + CLEAN_CLIENT_SQL + "), "
     "disposition_c AS (" + CLEAN_DISPOSITION_SQL + "), "
     "loan_c AS (" + CLEAN_LOAN_SQL + "), "
+    "payment_order_c AS (" + CLEAN_PAYMENT_ORDER_SQL + "), "
     "trans_c AS (" + CLEAN_TRANS_SQL + ")"
 )

@@ -14,7 +14,7 @@ from loanlens.plans.balances import _lookback_sql, borrower_stats
 from loanlens.plans.borrowers import BORROWER_STAGES_SQL
 from loanlens.plans.cleaning import CLEANED_CTES
 from loanlens.plans.sqlparts import epoch
-from loanlens.plans.tables import borrowers
+from loanlens.session import materialize
 
 SEED = 42
 TEST_SHARE = 0.25
@@ -25,22 +25,19 @@ def feature_table_dummies(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.feature_table_dummies(borrower_stats(spark, base_dir))
 
 
+def feature_table_dummies_as_of_loan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same with cards counted only if issued by the loan date."""
+    return feat.feature_table_dummies(borrower_stats(spark, base_dir), card_as_of_loan=True)
+
+
 def feature_table_formula(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per borrower: numeric predictors, two text categories and the label."""
     return feat.feature_table_formula(borrower_stats(spark, base_dir))
 
 
-def formula_levels(spark: SparkSession, base_dir: str) -> dict[str, list[str]]:
-    """Category levels of the formula layout, ranked by row count. Counted on
-    the borrower table, which has the same rows as the feature table (the
-    statistics join adds one row per loan) without the look-back work."""
-    return feat.frequency_levels(borrowers(spark, base_dir), feat.FORMULA_CATEGORICAL)
-
-
 def formula_encode_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long form (keys, feature, value, label) of the formula encoding."""
-    wide, names = feat.formula_encode(feature_table_formula(spark, base_dir), levels=formula_levels(spark, base_dir))
-    return feat.formula_long(wide, names)
+    return feat.formula_long(materialize(feature_table_formula(spark, base_dir), "features"))
 
 
 def feature_matrix_filled(spark: SparkSession, base_dir: str) -> DataFrame:

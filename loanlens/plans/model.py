@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from loanlens.operators import features as feat
 from loanlens.operators import joins, lookback, metrics, profiling
 from loanlens.operators.cleaning import clean_all
+from loanlens.operators.columns import cast_columns
 from loanlens.operators.features import DUMMY_PREDICTORS, KEYS
 from loanlens.operators.model import feature_importance as _importance
 from loanlens.operators.model import forest_stats, score, top_k, train_forest
 from loanlens.operators.splits import random_split, stratified_split
-from loanlens.plans.features import SEED, TEST_SHARE, feature_matrix_filled, feature_table_formula, formula_levels
-from loanlens.session import materialize
+from loanlens.plans.features import SEED, TEST_SHARE, feature_matrix_filled, feature_table_formula
+from loanlens.session import materialize, run_folder, store
 from loanlens.sources.catalog import scan_catalog
-from loanlens.sources.schemas import RAW_TABLES
+from loanlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from loanlens.sources.tables import read_tables
 
 FORMULA_TABLES = ("account", "card", "client", "disposition", "loan", "payment_order", "trans")
@@ -47,57 +48,66 @@ class FormulaJobResult:
     null_audit: DataFrame
     test_scores: DataFrame
     model: RandomForestClassificationModel
-    predictors: list[str]
+    predictors: dict[str, str]
     cleaned: dict[str, DataFrame]
+    folder: str
 
 
-def formula_rows(formula_table: DataFrame, levels: dict[str, list[str]] | None = None) -> tuple[DataFrame, list[str]]:
-    """Encode the formula feature table, set missing numbers to 0 and draw the
-    independent 75/25 split. Returns rows with ``split`` and the predictor names."""
-    wide, predictors = feat.formula_encode(formula_table, levels=levels)
+def fit_formula_forest(formula_table: DataFrame) -> tuple[DataFrame, RandomForestClassificationModel, dict[str, str]]:
+    """Encode the stored feature table, set missing numbers to 0, draw the
+    independent 75/25 split and fit the default forest. Returns the rows with
+    their ``split``, the model and the feature of each predictor column."""
+    wide, predictors = feat.formula_encode(formula_table)
     filled = feat.fill_missing(wide, feat.FORMULA_NUMERIC)
-    return random_split(filled, KEYS, TEST_SHARE, SEED), predictors
+    rows = materialize(random_split(filled, KEYS, TEST_SHARE, SEED), "formula-rows")
+    model = train_forest(rows.where(F.col("split") == "train"), list(predictors), KEYS, preset="default", seed=SEED)
+    return rows, model, predictors
 
 
-def fit_formula_forest(formula_table: DataFrame, levels: dict[str, list[str]] | None = None) -> tuple[DataFrame, RandomForestClassificationModel, list[str]]:
-    rows, predictors = formula_rows(formula_table, levels)
-    rows = materialize(rows)
-    model = train_forest(rows.where(F.col("split") == "train"), predictors, KEYS, preset="default", seed=SEED)
-    return rows, model, predictors
+def formula_scores(rows: DataFrame, model: RandomForestClassificationModel, predictors: dict[str, str]) -> DataFrame:
+    """Held-out rows with their label, probability and predicted class."""
+    test = score(model, rows.where(F.col("split") == "test"), list(predictors))
+    return test.select(*KEYS, F.col("label").cast("int").alias("label"), "probability", "prediction")
 
 
-def run_formula_job(cleaned: dict[str, DataFrame]) -> FormulaJobResult:
-    """The formula job on cleaned tables."""
-    borrowers = joins.borrower_table(cleaned["account"], cleaned["disposition"], cleaned["loan"], cleaned["client"], cleaned["card"])
-    stats = lookback.lookback_features(cleaned["loan"], cleaned["trans"])
-    table = materialize(feat.feature_table_formula(feat.borrower_features(borrowers, stats)))
-    # Missing values are counted before training, as a small stored table.
-    audit = materialize(profiling.null_audit(table), "null-audit")
-    rows, model, predictors = fit_formula_forest(table)
-    test = score(model, rows.where(F.col("split") == "test"), predictors)
-    auc = metrics.roc_auc(test.select(F.col("label"), F.col("probability").alias("score")))
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"),
-    )
-    summary = profiling.combine_rows(counts, auc).select("n_rows", "n_train", "n_test", F.col("auc").alias("test_auc"))
-    scores = test.select(*KEYS, F.col("label").cast("int").alias("label"), "probability", "prediction")
-    return FormulaJobResult(summary, audit, scores, model, predictors, cleaned)
+def run_formula_job(spark: SparkSession, raw: dict[str, DataFrame]) -> FormulaJobResult:
+    """The formula job on seven raw tables. Its folder keeps the cleaned payment
+    orders, the missing values of the feature table (counted before training),
+    the test scores and the summary."""
+    with run_folder(spark, "formula-job") as folder:
+        cleaned = clean_all(raw)
+        cleaned["payment_order"] = store(cleaned["payment_order"], f"{folder}/payment_order")
+        borrowers = joins.borrower_table(cleaned["account"], cleaned["disposition"], cleaned["loan"], cleaned["client"], cleaned["card"])
+        stats = lookback.lookback_features(cleaned["loan"], cleaned["trans"])
+        table = materialize(feat.feature_table_formula(feat.borrower_features(borrowers, stats)), "features")
+        audit = store(profiling.null_audit(table), f"{folder}/null_audit")
+        rows, model, predictors = fit_formula_forest(table)
+        scores = store(formula_scores(rows, model, predictors), f"{folder}/test_scores")
+        auc = metrics.roc_auc(scores.withColumnRenamed("probability", "score"))
+        counts = rows.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("split") == "train").alias("n_train"),
+            F.count_if(F.col("split") == "test").alias("n_test"),
+        )
+        summary = profiling.combine_rows(counts, auc).select("n_rows", "n_train", "n_test", F.col("auc").alias("test_auc"))
+        return FormulaJobResult(store(summary, f"{folder}/summary"), audit, scores, model, predictors, cleaned, folder)
 
 
 def run_formula_job_on_catalog(spark: SparkSession, database: str | None = None) -> FormulaJobResult:
     """The formula job reading the seven catalog tables under their physical
-    names (see :mod:`loanlens.sources.catalog`)."""
-    raw = {name: scan_catalog(spark, name, database) for name in FORMULA_TABLES}
-    return run_formula_job(clean_all(raw))
+    names (see :mod:`loanlens.sources.catalog`). Every column gets its declared
+    type first: a warehouse may keep numbers as text, which sorts otherwise."""
+    return run_formula_job(spark, {name: typed(scan_catalog(spark, name, database), RAW_SCHEMAS[name]) for name in FORMULA_TABLES})
+
+
+def typed(df: DataFrame, schema: str) -> DataFrame:
+    """Columns cast to a declared schema; what does not convert becomes NULL."""
+    return cast_columns(df, dict(column.split(" ", 1) for column in schema.split(", ")))
 
 
 def forest_scores_default(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out probability and predicted class of the default forest."""
-    rows, model, predictors = fit_formula_forest(feature_table_formula(spark, base_dir), formula_levels(spark, base_dir))
-    test = score(model, rows.where(F.col("split") == "test"), predictors)
-    return test.select(*KEYS, F.col("label").cast("int").alias("label"), "probability", "prediction")
+    return formula_scores(*fit_formula_forest(materialize(feature_table_formula(spark, base_dir), "features")))
 
 
 # ------------------------------------------------------------------ dummy job
@@ -114,6 +124,7 @@ class DummyJobResult:
     top20: DataFrame
     model: RandomForestClassificationModel
     cleaned: dict[str, DataFrame]
+    folder: str
 
 
 def fit_dummy_forest(matrix: DataFrame, split_by_loan: bool = False) -> tuple[DataFrame, RandomForestClassificationModel]:
@@ -166,37 +177,41 @@ def run_dummy_job(
     split_by_loan: bool = False,
     card_as_of_loan: bool = False,
 ) -> DummyJobResult:
-    """The dummy job on the eight raw tables.
+    """The dummy job on the eight raw tables. Its folder keeps what the result
+    holds: table shapes, loan status counts, the renamed district census, the
+    cleaned payment orders, all scores, the report, the confusion matrix, the ROC
+    points and the 20 largest importances.
 
     ``missing`` is the policy for missing predictors (``fill`` with 0,
     ``drop`` the row, or ``error``). ``split_by_loan`` and
     ``card_as_of_loan`` remove the two leaks of the plain job: co-holders of
     a loan on both sides of the split, and cards issued after the loan."""
-    # Input profile first: table shapes and loan status counts, stored as
-    # small tables before any modelling work.
-    shapes = materialize(profiling.table_shapes(raw), "table-shapes")
-    cleaned = clean_all(raw)
-    status_counts = materialize(profiling.value_counts(cleaned["loan"], "status"), "status-counts").orderBy(
-        F.col("n").desc(), F.col("status").asc_nulls_first()
-    )
-    borrowers = joins.borrower_table(cleaned["account"], cleaned["disposition"], cleaned["loan"], cleaned["client"], cleaned["card"])
-    stats = lookback.lookback_features(cleaned["loan"], cleaned["trans"])
-    dummies = feat.feature_table_dummies(feat.borrower_features(borrowers, stats), card_as_of_loan=card_as_of_loan)
-    scores, model = fit_dummy_forest(feat.feature_matrix(dummies, missing=missing), split_by_loan=split_by_loan)
-    scores = materialize(scores)
-    test = scores.where(F.col("split") == "test")
-    importance = _importance(spark, model, DUMMY_PREDICTORS)
-    return DummyJobResult(
-        report=evaluation_report(scores),
-        shapes=shapes,
-        status_counts=status_counts,
-        scores=scores,
-        confusion=metrics.confusion_matrix(test),
-        roc=metrics.roc_curve(test.withColumnRenamed("probability", "score")),
-        top20=top_k(importance, "importance", 20, "feature"),
-        model=model,
-        cleaned=cleaned,
-    )
+    with run_folder(spark, "dummy-job") as folder:
+        # Input profile first, before any modelling work.
+        shapes = store(profiling.table_shapes(raw), f"{folder}/table_shapes")
+        cleaned = clean_all(raw)
+        for name in ("district", "payment_order"):  # which the model does not use
+            cleaned[name] = store(cleaned[name], f"{folder}/{name}")
+        status_counts = store(profiling.value_counts(cleaned["loan"], "status").coalesce(1), f"{folder}/status_counts")
+        borrowers = joins.borrower_table(cleaned["account"], cleaned["disposition"], cleaned["loan"], cleaned["client"], cleaned["card"])
+        stats = lookback.lookback_features(cleaned["loan"], cleaned["trans"])
+        dummies = feat.feature_table_dummies(feat.borrower_features(borrowers, stats), card_as_of_loan=card_as_of_loan)
+        scores, model = fit_dummy_forest(feat.feature_matrix(dummies, missing=missing), split_by_loan=split_by_loan)
+        scores = store(scores, f"{folder}/scores")
+        test = scores.where(F.col("split") == "test")
+        importance = _importance(spark, model, DUMMY_PREDICTORS)
+        return DummyJobResult(
+            report=store(evaluation_report(scores), f"{folder}/report"),
+            shapes=shapes,
+            status_counts=status_counts,
+            scores=scores,
+            confusion=store(metrics.confusion_matrix(test), f"{folder}/confusion_matrix"),
+            roc=store(metrics.roc_curve(test.withColumnRenamed("probability", "score")), f"{folder}/roc_curve"),
+            top20=store(top_k(importance, "importance", 20, "feature"), f"{folder}/top_importances"),
+            model=model,
+            cleaned=cleaned,
+            folder=folder,
+        )
 
 
 def notebook_credit_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,6 +228,11 @@ def forest_scores_deep(spark: SparkSession, base_dir: str) -> DataFrame:
     return _deep_fit(spark, base_dir)[0]
 
 
+def forest_scores_deep_by_loan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same with co-holders of a loan on one side of the split."""
+    return fit_dummy_forest(feature_matrix_filled(spark, base_dir), split_by_loan=True)[0]
+
+
 def forest_tree_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tree count, mean node count and mean depth of the deep forest."""
     return forest_stats(spark, _deep_fit(spark, base_dir)[1])

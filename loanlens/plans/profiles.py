@@ -35,6 +35,11 @@ def loan_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.value_counts(cleaned(spark, base_dir, "loan"), "status")
 
 
+def payment_order_purpose_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment orders per translated purpose, largest first."""
+    return profiling.value_counts(cleaned(spark, base_dir, "payment_order"), "category_of_payment")
+
+
 def card_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cards per unquoted type, largest first."""
     return profiling.value_counts(cleaned(spark, base_dir, "card"), "type")
@@ -103,6 +108,7 @@ def _counts_sql(source: str, col: str) -> str:
 
 
 LOAN_STATUS_COUNTS_SQL = CLEANED_CTES + " " + _counts_sql("SELECT status FROM loan_c", "status")
+PAYMENT_ORDER_PURPOSE_COUNTS_SQL = CLEANED_CTES + " " + _counts_sql("SELECT category_of_payment FROM payment_order_c", "category_of_payment")
 CARD_TYPE_COUNTS_SQL = CLEANED_CTES + " " + _counts_sql("SELECT type FROM card_c", "type")
 HOLDER_TYPE_COUNTS_SQL = BORROWER_STAGES_SQL + " " + _counts_sql("SELECT type_disp FROM bt", "type_disp")
 CLASS_BALANCE_SQL = BORROWER_STAGES_SQL + " " + _counts_sql(

@@ -16,8 +16,3 @@ def borrowers(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per loan and account holder from the cleaned tables."""
     t = {n: cleaned(spark, base_dir, n) for n in ("account", "disposition", "loan", "client", "card")}
     return joins.borrower_table(t["account"], t["disposition"], t["loan"], t["client"], t["card"])
-
-
-def stages(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    t = {n: cleaned(spark, base_dir, n) for n in ("account", "disposition", "loan", "client", "card")}
-    return joins.join_stages(t["account"], t["disposition"], t["loan"], t["client"], t["card"])

@@ -9,9 +9,11 @@ cluster names in ``spark.checkpoint.dir``. Only callers that own the session
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
 # Settings the jobs are designed for: adaptive execution with skew splitting
 # and partition coalescing; Arrow for any pandas exchange.
@@ -44,43 +46,46 @@ def build_session(
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, if one is configured."""
+# The folder of the job that runs, if it keeps its stages together.
+_run: ContextVar[str | None] = ContextVar("run", default=None)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session. If none is configured, a
+    folder in the warehouse, which all executors reach too, becomes that."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if named:
-        sc.setCheckpointDir(named)
-        return sc.getCheckpointDir() or named
-    return None
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run of
-    a job (stream checkpoints, sinks, staged files)."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return f"{root.rstrip('/')}/loanlens-{purpose}-{uuid.uuid4().hex}"
+    """A new, unique folder for one step of a job (stream checkpoints, sinks,
+    staged tables): in the job's own folder, else in the checkpoint folder."""
+    return f"{(_run.get() or checkpoint_root(spark)).rstrip('/')}/loanlens-{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def run_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """One new folder for all stages and outputs of a job, so that its owner can
+    keep or expire them as a whole."""
+    folder = scratch_dir(spark, purpose)
+    before = _run.set(folder)
+    try:
+        yield folder
+    finally:
+        _run.reset(before)
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    With a shared checkpoint folder the rows are written there as a parquet
-    table and read back, so later steps (and a retry after a lost executor)
-    start from those files instead of rerunning the upstream plan. The plan
-    runs exactly once, unlike an RDD checkpoint, which computes it a second
-    time to write it. Without a shared folder the rows are only persisted
-    (memory, spilling to disk).
-    """
-    spark = df.sparkSession
-    if checkpoint_root(spark):
-        path = scratch_dir(spark, purpose)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    """Compute ``df`` once and cut its lineage: the rows are written as a parquet
+    table in the shared folder and read back, so later steps, and a retry after
+    a lost executor, start from those files. Unlike an RDD checkpoint, this
+    runs the plan once."""
+    return store(df, scratch_dir(df.sparkSession, purpose))
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new parquet table and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

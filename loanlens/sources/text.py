@@ -19,15 +19,19 @@ from pyspark.sql.types import StructType
 _NULL_MARKER = "\u0000null\u0000"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", line_breaks: bool = True) -> DataFrame:
     """Read headed delimited text under ``schema`` without type inference.
 
-    Leading and trailing blanks are kept. Values must not contain line breaks,
-    so large files stay splittable across tasks.
+    Leading and trailing blanks are kept. Headers must name the columns in
+    the order of the schema; a file with others is an error. Quoted values may
+    hold line breaks, for which each file is read by one task;
+    ``line_breaks=False`` lets several tasks share a file without such values.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
+        .option("multiLine", line_breaks)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
