@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from loanlens.plans import balances, borrowers, cleaning, features, model, profiles, risk, streams
 
-_MODULES = (cleaning, borrowers, balances, profiles, features, model, streams)
+_MODULES = (cleaning, borrowers, balances, profiles, risk, features, model, streams)
 
 
 def jobs() -> dict[str, object]:

@@ -14,6 +14,11 @@ Keyed results are written as an update log: every micro-batch writes the rows
 it changed into its own ``batch_id=<n>`` folder, overwriting that folder if the
 batch is replayed after a failure. Reading takes, per key, the row of the
 highest batch. The log is therefore idempotent and never double counts.
+:func:`compact_update_log` writes the current rows as a snapshot, after which
+readers skip the batches before it.
+
+State is kept in RocksDB, on the executors' disks rather than in their heap, and
+a backlog is worked off in batches of bounded size.
 """
 
 from __future__ import annotations
@@ -30,6 +35,11 @@ from loanlens.operators.joins import lookback_pairs
 from loanlens.sources.schemas import RAW_SCHEMAS
 
 
+BATCH_BYTES = "8g"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,18 +56,26 @@ def read_trans_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     reader = spark.readStream.schema(RAW_SCHEMAS["trans"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if not _is_directory(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def _run(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+    """Start a query with its state in RocksDB. A query keeps the settings it
+    started with, so the session gets its own back at once."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     if available_now:
-        q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
-        return q
-    return writer.start()
+    return q
 
 
 def _update_log_writer(sink: str):
@@ -78,13 +96,32 @@ def read_update_log(spark: SparkSession, sink: str, key: str, schema: str) -> Da
     without the batch id). Before the first micro-batch the log is empty."""
     if not _exists(spark, sink):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(sink)
+    log, snapshots = spark.read.parquet(sink), _snapshots(sink)
+    if _exists(spark, snapshots):
+        kept = spark.read.parquet(snapshots)
+        last = kept.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            log = log.where(F.col("batch_id") > last).unionByName(kept.where(F.col("batch_id") == last))
     values = [c for c in log.columns if c not in (key, "batch_id")]
     latest = log.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(key, "_v.*")
 
 
-_ACCOUNT_STATE = (
+def _snapshots(sink: str) -> str:
+    return f"{sink.rstrip('/')}-snapshots"
+
+
+def compact_update_log(spark: SparkSession, sink: str, key: str, schema: str) -> None:
+    """Store the latest row per key next to the log, under the highest batch it
+    covers. Batches up to that one are read no more, and their owner may delete
+    them, but for the last, which shows where the next snapshot begins."""
+    last = spark.read.parquet(sink).agg(F.max("batch_id")).first()[0]
+    folder = f"{_snapshots(sink)}/batch_id={last}"
+    if not _exists(spark, folder):
+        read_update_log(spark, sink, key, schema).write.parquet(folder)
+
+
+ACCOUNT_STATE = (
     "account_id BIGINT, n_trans BIGINT, min_balance DECIMAL(18,2), max_balance DECIMAL(18,2), "
     "sum_balance DECIMAL(28,2), n_balance BIGINT"
 )
@@ -104,7 +141,7 @@ def dedup_trans_stream(
     """Append each cleaned transaction once to a parquet sink at ``sink``."""
     cleaned = clean_trans(read_trans_stream(spark, source, max_files_per_trigger)).dropDuplicates(["trans_id"])
     writer = cleaned.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", sink)
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -142,12 +179,12 @@ def account_stats_stream(
         )
     )
     writer = stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_update_log_writer(sink))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def read_account_stats(spark: SparkSession, sink: str) -> DataFrame:
     """Current per-account statistics from the update log."""
-    latest = read_update_log(spark, sink, "account_id", _ACCOUNT_STATE)
+    latest = read_update_log(spark, sink, "account_id", ACCOUNT_STATE)
     return latest.select(
         "account_id",
         "n_trans",
@@ -192,7 +229,7 @@ def lookback_stream(
         .agg(*window_aggregates(months))
     )
     writer = stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_update_log_writer(sink))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def read_lookback(spark: SparkSession, loan: DataFrame, sink: str, months: Sequence[int] = MONTHS) -> DataFrame:

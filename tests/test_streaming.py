@@ -58,8 +58,11 @@ def test_account_stats_stream_matches_batch(spark, odd, arrivals):
     os.makedirs(src)
     _deliver(src, arrivals[:1], 0)
     st.account_stats_stream(spark, src, sink, ckpt, max_files_per_trigger=1)
+    st.compact_update_log(spark, sink, "account_id", st.ACCOUNT_STATE)
     _deliver(src, arrivals[1:], 1)
     st.account_stats_stream(spark, src, sink, ckpt, max_files_per_trigger=2)
+    assert _rows(st.read_account_stats(spark, sink)) == _rows(key_balance_stats(read_table(spark, odd, "trans")))
+    st.compact_update_log(spark, sink, "account_id", st.ACCOUNT_STATE)
     got = st.read_account_stats(spark, sink)
     want = key_balance_stats(read_table(spark, odd, "trans"))
     assert _rows(got) == _rows(want)
