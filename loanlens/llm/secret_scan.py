@@ -41,7 +41,13 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
 def candidates(docs: DataFrame, repository_col: str, owner_col: str, id_col: str, text_col: str) -> DataFrame:
     """One row for each match, with its place and secret value, and one with a
     null kind for each text without matches."""
-    keep = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(repository_col).cast("string").alias("repository"), F.col(owner_col).cast("string").alias("owner"), F.coalesce(text_col, F.lit("")).alias("text"))
+    keep = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(repository_col).cast("string").alias("repository"),
+        F.col(owner_col).cast("string").alias("owner"),
+        F.coalesce(text_col, F.lit("")).alias("text"),
+    )
     found = F.concat(*(matches(F.col("text"), k, p) for k, p in KINDS.items()))
     rows = keep.select("row", "doc_id", "repository", "owner", F.sha2("text", 256).alias("text_sha256"), F.explode_outer(found).alias("m"))
     rows = rows.select("*", "m.*").drop("m")

@@ -9,6 +9,7 @@ verified on all bits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, repeat
 
@@ -90,7 +91,7 @@ def allot(p: np.ndarray, n: int, distance: int, parts: list[list[int]]) -> tuple
         apart[0] = 1
         for q in 2 * p[part] * (1 - p[part]):
             apart = apart * (1 - q) + np.concatenate([[0], apart[:-1]]) * q
-        ball = np.cumsum([len(list(combinations(part, r))) for r in range(distance + 1)]) if len(part) < 40 else np.cumsum([float(len(part)) ** r for r in range(distance + 1)])
+        ball = np.cumsum([math.comb(len(part), r) for r in range(distance + 1)])
         costs = [0.0, *(n * float(b) * (1 + n * float(near) / 2) for b, near in zip(ball, np.cumsum(apart), strict=True))]
         grown: dict[int, tuple[float, list[int]]] = {}
         for total, (cost, chosen) in best.items():
@@ -145,7 +146,9 @@ def similar_fingerprints(prints: DataFrame, distance: int, block_rows: int = 1 <
                 value = own & np.uint64(sum(1 << b for b in bits))
                 for r in range(threshold + 1):
                     for flips in combinations(bits, r):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), k, np.int32)), pa.array((value ^ np.uint64(sum(1 << b for b in flips))).view(np.int64)), batch["fingerprint"]], ["part", "value", "fingerprint"])
+                        near = (value ^ np.uint64(sum(1 << b for b in flips))).view(np.int64)
+                        columns = [pa.array(np.full(len(own), k, np.int32)), pa.array(near), batch["fingerprint"]]
+                        yield pa.RecordBatch.from_arrays(columns, ["part", "value", "fingerprint"])
 
     probes = materialize(prints.select("fingerprint").mapInArrow(probe, "part int, value long, fingerprint long"), "probes")
     sizes = probes.groupBy("part", "value").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / block_rows))
