@@ -30,7 +30,7 @@ from loanlens.operators.features import DUMMY_PREDICTORS, KEYS
 from loanlens.operators.model import feature_importance as _importance
 from loanlens.operators.model import forest_stats, score, top_k, train_forest
 from loanlens.operators.splits import random_split, stratified_split
-from loanlens.plans.features import SEED, TEST_SHARE, feature_matrix_filled, feature_table_formula
+from loanlens.plans.features import SEED, TEST_SHARE, feature_matrix_filled, feature_table_dummies_as_of_loan, feature_table_formula
 from loanlens.session import materialize, run_folder, store
 from loanlens.sources.catalog import scan_catalog
 from loanlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -219,6 +219,56 @@ def notebook_credit_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_dummy_job(spark, read_tables(spark, base_dir, RAW_TABLES)).report
 
 
+def score_new_loans(spark: SparkSession, base_dir: str, since: str = "1998-01-01") -> DataFrame:
+    """Scores of loans granted since a date, by a forest trained on earlier ones.
+
+    The run's folder keeps the forest, from which the scores are taken, the scores,
+    and the confusion matrix, ROC points and 20 largest importances of the rows
+    that have a label by now. Without earlier labelled loans there are no
+    probabilities."""
+    with run_folder(spark, "new-loans") as folder:
+        table = feature_table_dummies_as_of_loan(spark, base_dir)
+        rows = table.select(*KEYS, F.timestamp_seconds("date_loan").cast("date").alias("granted"), *[F.col(c).cast("double").alias(c) for c in DUMMY_PREDICTORS], F.col("response").cast("double").alias("label"))
+        rows = materialize(feat.fill_missing(rows, DUMMY_PREDICTORS), "features")
+        past = rows.where((F.col("granted") < F.lit(since).cast("date")) & F.col("label").isNotNull())
+        new = rows.where(F.col("granted") >= F.lit(since).cast("date"))
+        columns = [*KEYS, F.col("granted").alias("date_loan"), F.col("label").cast("int").alias("label")]
+        if past.isEmpty():
+            return new.select(*columns, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"))
+        train_forest(past, DUMMY_PREDICTORS, KEYS, preset="deep", seed=SEED).save(f"{folder}/forest")
+        model = RandomForestClassificationModel.load(f"{folder}/forest")
+        scored = score(model, new, DUMMY_PREDICTORS).select(*columns, "probability", "prediction")
+        scored = store(scored, f"{folder}/scores")
+        known = scored.where(F.col("label").isNotNull())
+        store(metrics.confusion_matrix(known), f"{folder}/confusion_matrix")
+        store(metrics.roc_curve(known.withColumnRenamed("probability", "score")), f"{folder}/roc_curve")
+        store(top_k(_importance(spark, model, DUMMY_PREDICTORS), "importance", 20, "feature"), f"{folder}/top_importances")
+        return scored
+
+
+def forest_cross_validation(spark: SparkSession, base_dir: str, folds: int = 3) -> DataFrame:
+    """Mean AUC of four forest settings over folds of loans, best first; the best
+    is fitted on all rows and saved in the run's folder.
+
+    Folds without training rows or lacking a label are left out of the mean."""
+    with run_folder(spark, "cross-validation") as folder:
+        matrix = feature_matrix_filled(spark, base_dir).withColumn("fold", F.pmod(F.xxhash64(F.lit(SEED), "loan_id"), F.lit(folds)))
+        matrix, found = materialize(matrix, "features"), []
+        fit = lambda rows, trees, depth: train_forest(rows, DUMMY_PREDICTORS, KEYS, preset="deep", seed=SEED, numTrees=trees, maxDepth=depth)
+        both = {r.fold: r.n for r in matrix.groupBy("fold").agg(F.count_distinct("label").alias("n")).collect()}
+        usable = [k for k in sorted(both) if both[k] == 2 and any(both[j] == 2 for j in both if j != k)]
+        for trees, depth in ((20, 5), (20, 30), (100, 5), (100, 30)):
+            areas = []
+            for k in usable:
+                scored = score(fit(matrix.where(F.col("fold") != k), trees, depth), matrix.where(F.col("fold") == k), DUMMY_PREDICTORS)
+                areas.append(metrics.roc_auc(scored.select("label", F.col("probability").alias("score"))).first().auc)
+            found.append((trees, depth, sum(areas) / len(areas) if areas else None))
+        order = sorted(found, key=lambda r: (r[2] is None, -(r[2] or 0), r[0], r[1]))
+        if usable:
+            fit(matrix, *order[0][:2]).save(f"{folder}/forest")
+        return spark.createDataFrame([(*row, n + 1) for n, row in enumerate(order)], "n_trees INT, max_depth INT, mean_auc DOUBLE, rank INT")
+
+
 def _deep_fit(spark: SparkSession, base_dir: str) -> tuple[DataFrame, RandomForestClassificationModel]:
     return fit_dummy_forest(feature_matrix_filled(spark, base_dir))
 

@@ -164,3 +164,23 @@ def test_loan_risk_by_district(spark, bank):
 
 def test_payment_orders_by_purpose(spark, bank):
     assert [tuple(r) for r in profiles.payment_order_purpose_counts(spark, bank).collect()] == [("household_paymt", 2), (None, 1), ("", 1), (" ", 1)]
+
+
+def test_new_loans_are_scored_from_the_saved_forest(spark, base):
+    scored = model.score_new_loans(spark, base)
+    assert scored.where("date_loan < date '1998-01-01' or probability not between 0 and 1").count() == 0
+    assert scored.count() == feature_table_dummies_as_of_loan(spark, base).where("date_loan >= unix_seconds(timestamp '1998-01-01 00:00:00')").count() > 0
+    folder = scored.inputFiles()[0].rsplit("/", 2)[0]
+    assert spark.read.parquet(f"{folder}/top_importances").count() == 20 and spark.read.parquet(f"{folder}/roc_curve").count() > 1
+
+
+def test_new_loans_without_a_past(spark, small):
+    scored = model.score_new_loans(spark, small, since="1990-01-01")
+    assert scored.count() > 0 and scored.where("probability is not null or prediction is not null").count() == 0
+
+
+def test_settings_are_ranked_by_their_folds(spark, small):
+    rows = model.forest_cross_validation(spark, small).collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3, 4] and len({(r.n_trees, r.max_depth) for r in rows}) == 4
+    known = [r.mean_auc for r in rows if r.mean_auc is not None]
+    assert known == sorted(known, reverse=True)

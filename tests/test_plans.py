@@ -23,6 +23,9 @@ EAGER = {
     "stratified_split_75_25",
     "stratified_split_by_loan",
     "split_shapes",
+    "forest_scores_deep_by_loan",
+    "forest_cross_validation",
+    "score_new_loans",
 }
 
 
