@@ -77,14 +77,16 @@ def test_pieces_are_the_librarys_ids(odd_docs, odd_texts):
 
 
 def test_sequences_are_gapless_and_full(spark):
-    rng = random.Random(5)
-    lengths = [rng.choice([1, 5, 300, 700, 1024, 1500, 2048, rng.randint(1, 2048)]) for _ in range(3000)]
+    rng, lengths = random.Random(5), []
+    for _ in range(900):  # full sequences cut at random, so that 900 is the fewest possible
+        cuts = sorted(rng.sample(range(1, 2048), rng.choice([0, 1, 2, 3, 5])))
+        lengths += [b - a for a, b in zip([0, *cuts], [*cuts, 2048], strict=True)]
     pieces = spark.createDataFrame([(i % 7, n) for i, n in enumerate(lengths)], "doc_id long, length long")
     placed = packing.pack(pieces, group_rows=1000).toPandas().sort_values(["sequence_id", "offset"])
     assert sorted(placed.length) == sorted(lengths)
     ends = placed.groupby("sequence_id").length.cumsum()
     assert (placed.offset == ends - placed.length).all() and ends.max() <= 2048
-    assert placed.sequence_id.nunique() <= 1.03 * sum(lengths) / 2048
+    assert placed.sequence_id.nunique() <= 1.03 * 900
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
