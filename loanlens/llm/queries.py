@@ -46,7 +46,7 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets of every document, with those that only one or two sources hold."""
+    """Secrets of every document, without random-looking strings that are copied widely."""
     found = secret_scan.spans_by_text(secret_scan.scan(read(spark, base_dir, "documents"), "doc_id", "source"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_mixed", "n_live", "n_shared")
 

@@ -1,8 +1,9 @@
-"""Secrets in texts, told from published examples by who owns copies of them.
+"""Secrets in texts, told from published examples by how far copies have spread.
 
 Patterns find candidates in every text. Across the corpus each value is then
-counted by the repositories and owners it occurs with: what many owners hold is
-an example that people copy, what one or two hold looks like a live credential.
+counted by the repositories and owners it occurs with. What few repositories
+hold looks like a live credential, whoever owns them. One or two owners may also
+use theirs in many places, but what is in still more is an example that people copy.
 Everything runs as DataFrame expressions.
 """
 
@@ -57,19 +58,22 @@ def candidates(docs: DataFrame, repository_col: str, owner_col: str, id_col: str
     return rows.withColumn("value", F.when(F.col("kind") == "assign", F.regexp_extract("match", ASSIGNMENT, 2)).otherwise(F.col("match")))
 
 
-def scan(docs: DataFrame, repository_col: str, owner_col: str, max_owners: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan(docs: DataFrame, repository_col: str, owner_col: str, max_owners: int = 2, id_col: str = "doc_id", text_col: str = "text", few: int = 10, many: int = 100) -> DataFrame:
     """Every secret of every text: ``row`` (a number for each input row),
     ``doc_id``, ``text_sha256``, ``kind``, ``start``, ``end`` (in characters,
     end exclusive), ``value``, ``n_repositories``, ``n_owners`` and ``live``
-    (at most ``max_owners`` hold the value).
+    (at most ``few`` repositories hold the value, or at most ``many`` of at most
+    ``max_owners``).
 
     A text without secrets, also a null or empty one, has one row with a null
-    kind. Repeated rows are reported one by one. Null owners count as none.
+    kind. Repeated rows are reported one by one. Null repositories
+    and owners count as none.
     """
     stored = materialize(candidates(docs, repository_col, owner_col, id_col, text_col), "secrets")
     found = stored.where(F.col("kind").isNotNull()).withColumn("value_sha256", F.sha2("value", 256))
     spread = found.groupBy("value_sha256").agg(F.count_distinct("repository").alias("n_repositories"), F.count_distinct("owner").alias("n_owners"))
-    known = found.join(spread, "value_sha256").withColumn("live", F.col("n_owners") <= max_owners)
+    live = (F.col("n_repositories") <= few) | ((F.col("n_repositories") <= many) & (F.col("n_owners") <= max_owners))
+    known = found.join(spread, "value_sha256").withColumn("live", live)
     short = (F.col("kind") == "assign") & (F.length("value") < ASSIGNED_LENGTH)
     example = (F.col("kind") == "mixed") & ~F.col("live")
     dropped = short | example
@@ -97,7 +101,7 @@ def spans_by_text(secrets: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, repository_col: str = "doc_id", owner_col: str = "source") -> DataFrame:
     """All documents with every live-looking secret replaced by a marker, and
     ``n_chars``, if there is such a column, set to the new length. Examples that
-    many owners share stay as they are."""
+    are copied widely stay as they are."""
     live = scan(docs, repository_col, owner_col).where("live").groupBy(F.col("doc_id").alias("found_id"), F.col("text_sha256").alias("found_sha256")).agg(F.collect_set("value").alias("values"))
     rows = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), F.struct("*").alias("row"))
     joined = rows.join(live, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_sha256") == F.col("found_sha256")), "left")
