@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,8 +58,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
 
     Components become ``floor(scale * x)`` and scores are exact integers up to
     2^53. Equal scores go by the smaller id. Rows without an id, vectors that
-    are null or hold null or non-finite components and those shorter than the
-    longest take no part. Repeated rows of one id are candidates one by one;
+    are null or empty or hold null or non-finite components take no part. A query
+    is compared with the vectors of its own length. Repeated rows of one id are candidates one by one;
     repeated queries are answered once. The queries are sent to all tasks in
     blocks of ``query_rows``, one scan of the vectors for each block.
     """
@@ -69,15 +70,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
         return rows.where(F.col("id").isNotNull() & (F.size("x") > 0) & finite).select("id", F.transform("x", lambda x: F.floor(x * scale).cast("double")).alias("x"))
 
     spark, candidates = vectors.sparkSession, whole(vectors)
-    terms = candidates.agg(F.max(F.size("x"))).first()[0] or 0
-    candidates = candidates.where(F.size("x") == terms)
-    asked = whole(queries).where(F.size("x") == terms).dropDuplicates(["id", "x"])
+    asked = whole(queries).dropDuplicates(["id", "x"])
     blocks = -(-asked.count() // query_rows)
     results = [spark.createDataFrame([], SCHEMA)]
     for block in range(blocks):
         mine = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
-        ids, weights = mine["id"].to_numpy(), np.reshape(mine["x"].combine_chunks().flatten().to_numpy(), (-1, terms))
-        found = candidates.mapInArrow(searcher(ids, weights, block, k, block_rows), SCHEMA)
+        found = candidates.mapInArrow(searcher(by_length(mine), block, k, block_rows), SCHEMA)
         results.append(materialize(found, "nearest") if blocks > 1 else found)
     every = results[0]
     for found in results[1:]:
@@ -86,14 +84,25 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     return every.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def searcher(query_ids: np.ndarray, query_weights: np.ndarray, block: int, k: int, block_rows: int):
+def by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and components of the vectors of each length."""
+    sizes = pc.list_value_length(rows["x"])
+    parts = {n: rows.filter(pc.equal(sizes, n)) for n in pc.unique(sizes).to_pylist()}
+    return {n: (part["id"].to_numpy(), pc.list_flatten(part["x"]).to_numpy().reshape(-1, n)) for n, part in parts.items()}
+
+
+def searcher(queries: dict[int, tuple[np.ndarray, np.ndarray]], block: int, k: int, block_rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = Search(query_ids, query_weights, k)
+        searches = {n: Search(ids, weights, k) for n, (ids, weights) in queries.items()}
         for batch in batches:
-            if len(batch):
-                search.visit(batch["id"].to_numpy(), batch["x"].flatten().to_numpy().reshape(len(batch), -1), block_rows)
-        query, place = np.nonzero(search.scores > -np.inf)
-        columns = (query_ids[query], query + (block << 32), search.found[query, place], search.scores[query, place].astype(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "query", "vec_id", "score"])
+            for n, (ids, weights) in by_length(batch).items():
+                if n in searches:
+                    searches[n].visit(ids, weights, block_rows)
+        first = block << 32
+        for search in searches.values():
+            query, place = np.nonzero(search.scores > -np.inf)
+            columns = (search.ids[query], query + first, search.found[query, place], search.scores[query, place].astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "query", "vec_id", "score"])
+            first += len(search.ids)
 
     return run
