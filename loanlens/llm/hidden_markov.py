@@ -1,7 +1,7 @@
 """Scores of texts under a hidden Markov language model.
 
-Latent states emit word classes, and a class emits its words by their counts in
-the training texts. Documents are kept in bundles that number their own words,
+Latent states emit common words, and classes of rare ones, which emit their words
+by their counts in the training texts. Documents are kept in bundles that number their own words,
 so a word's count reaches a bundle once, however often it occurs there. Each
 round of Baum-Welch training adds up the expected counts of all bundles; scaled
 forward recursion gives the exact likelihood of a text.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import count
 
 import numpy as np
@@ -22,14 +23,15 @@ from pyspark.sql import functions as F
 from loanlens.session import materialize
 
 CLASSES, STATES = 2048, 8
-SEGMENT = 128  # words that training looks at together
+COMMON = 10  # words with so many occurrences in training texts are classes of their own
+CHUNK = 1 << 18  # words whose expected counts are added up together
 BUNDLE_BYTES = 8 << 20
-BUNDLE = "bundle long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, words binary, classes binary, vocabulary array<binary>, class array<int>, known array<long>"
+BUNDLE = "bundle long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, words binary, classes binary, vocabulary array<binary>, class array<int>, key array<long>, known array<long>"
 END = b""  # the token after the last word of each text
 
 
 def word_class(word: bytes) -> int:
-    """Words with the same last three bytes before punctuation share a class."""
+    """Rare words with the same last three bytes before punctuation share a class."""
     return zlib.crc32((word.rstrip(b".,;:!?") or word)[-3:]) % CLASSES if word else 0
 
 
@@ -42,41 +44,55 @@ class Model:
     @classmethod
     def initial(cls, class_counts: np.ndarray, seed: int = 11) -> Model:
         """States that tend to last, with the overall class frequencies disturbed at random."""
-        emits = (class_counts + 0.1) * np.exp(np.random.default_rng(seed).standard_normal((STATES, CLASSES)))
+        emits = (class_counts + 0.1) * np.exp(np.random.default_rng(seed).standard_normal((STATES, len(class_counts))))
         moves = np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1))
         return cls(np.full(STATES, 1 / STATES), moves, emits / emits.sum(1, keepdims=True))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> Model:
-        """The most likely model for expected counts, each raised a little."""
-        start, moves, emits = np.split(counts + 0.01, [STATES, STATES + STATES**2])
-        moves, emits = moves.reshape(STATES, STATES), emits.reshape(STATES, CLASSES)
-        return cls(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(1, keepdims=True))
-
-    def expected_counts(self, segments: np.ndarray) -> np.ndarray:
-        """Forward-backward over segments of equal length, padded with -1."""
-        emits = np.concatenate([self.emits.T, np.ones((1, STATES))]).astype(np.float32)  # padding fits any state
-        moves, n = self.moves.astype(np.float32), segments.shape[1]
-        ahead = np.empty((n, len(segments), STATES), np.float32)
-        state = np.broadcast_to(self.start.astype(np.float32), ahead.shape[1:])
-        for t in range(n):
-            state = (state @ moves if t else state) * emits[segments[:, t]]
-            state = state / state.sum(1, keepdims=True)
-            ahead[t] = state
-        crossed, back = np.zeros((STATES, STATES)), np.ones(ahead.shape[1:], np.float32)
-        for t in reversed(range(n)):
-            both = ahead[t] * back
-            both /= both.sum(1, keepdims=True)
-            if t:
-                here = emits[segments[:, t]] * back
-                before = here @ moves.T
-                scale = (segments[:, t] >= 0) / (ahead[t - 1] * before).sum(1)
-                crossed += (ahead[t - 1] * scale[:, None]).T @ here
-                back = before / before.sum(1, keepdims=True)
-            ahead[t] = both
-        classes, some = segments.T.ravel(), segments.T.ravel() >= 0
-        emitted = [np.bincount(classes[some], ahead[:, :, s].ravel()[some], CLASSES) for s in range(STATES)]
-        return np.concatenate([ahead[0].sum(0), (crossed * self.moves).ravel(), np.concatenate(emitted)])
+        """The most likely model for expected counts, each raised a little. Rows
+        are the start, the moves from each state and the classes; columns states."""
+        start, moves, emits = np.split(counts + 0.01, [1, 1 + STATES])
+        return cls(start[0] / start.sum(), moves / moves.sum(1, keepdims=True), (emits / emits.sum(0)).T)
+
+    def expected_counts(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Forward-backward over whole texts, given as for ``log10_likelihoods``.
+        The first words of all texts are stored together, then the second ones."""
+        order = np.argsort(-lengths, kind="stable")
+        going = np.searchsorted(-lengths[order], -np.arange(lengths.max()), "left")
+        firsts, n_texts = np.cumsum(going) - going, len(lengths)
+        step = np.arange(len(classes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        seen = np.empty(len(classes), np.int32)
+        seen[firsts[step] + np.repeat(np.argsort(order), lengths)] = classes
+        emits = (self.emits / self.emits.max(0)).T.astype(np.float32)  # factors of a word cancel out
+        start, moves, ones = self.start.astype(np.float32), self.moves.astype(np.float32), np.ones((STATES, 1), np.float32)
+        here, steps = emits[seen], list(zip(firsts.tolist(), going.tolist(), strict=True))
+        ahead, state = np.empty_like(here), np.broadcast_to(start, (n_texts, STATES))
+        for first, n in steps:
+            state = (state[:n] @ moves if first else state) * here[first : first + n]
+            state /= state @ ones
+            ahead[first : first + n] = state
+        back = np.ones((n_texts, STATES), np.float32)
+        for first, n in reversed(steps):
+            now = here[first : first + n]
+            now *= back[:n]
+            before = now @ moves.T
+            np.divide(before, before @ ones, out=back[:n])
+        counts = np.zeros((1 + STATES + len(emits), STATES))
+        began = start * here[:n_texts]
+        here[:n_texts] = began / (began @ ones)
+        counts[0] = here[:n_texts].sum(0)
+        previous = np.arange(n_texts, len(seen)) - np.repeat(going[:-1], going[1:])
+        for at in range(0, len(previous), CHUNK):
+            before, now = ahead[previous[at : at + CHUNK]], here[n_texts + at : n_texts + at + CHUNK]
+            reached = before @ moves
+            now /= (reached * now) @ ones
+            counts[1 : 1 + STATES] += before.T @ now
+            now *= reached
+        counts[1 : 1 + STATES] *= self.moves
+        for s in range(STATES):
+            counts[1 + STATES :, s] = np.bincount(seen, here[:, s], len(emits))
+        return counts
 
     def log10_likelihoods(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of the class sequences that follow each other in ``classes``, all
@@ -104,10 +120,11 @@ def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, held = np.concatenate(words), np.array([h for _, h, _ in task])
         known = np.bincount(np.concatenate([np.zeros(0, np.int64), *(w for w, h in zip(words, held, strict=True) if not h)]).astype(np.int64), minlength=len(numbers))
         classes = np.array(list(map(word_class, numbers)), "<u2")
-        row = [next(names), [d for d, _, _ in task], held.tolist(), [len(w) for w in words], every.tobytes(), classes.tobytes(), list(numbers), classes.tolist(), known.tolist()]
-        kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int64()))
+        keys = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in numbers), "<i8")
+        row = [next(names), [d for d, _, _ in task], held.tolist(), [len(w) for w in words], every.tobytes(), classes.tobytes(), list(numbers), classes.tolist(), keys, known.tolist()]
+        kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()))
         task.clear()
-        return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], ["bundle", "doc_ids", "held_out", "lengths", "words", "classes", "vocabulary", "class", "known"])
+        return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], ["bundle", "doc_ids", "held_out", "lengths", "words", "classes", "vocabulary", "class", "key", "known"])
 
     size = 0
     for batch in batches:
@@ -122,43 +139,47 @@ def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_counts(bundles: DataFrame) -> DataFrame:
-    """For each bundle and word number: the word's class, its count in all
-    training texts, and whether this is the row that stands for the word itself."""
-    words = bundles.select("bundle", F.posexplode(F.arrays_zip("vocabulary", "class", "known")).alias("word", "x")).select("bundle", "word", "x.*")
+    """For each bundle and word number: the word's class, its count in all training
+    texts, and whether this is the row that stands for the word itself; common
+    words have their key there."""
+    words = bundles.select("bundle", F.posexplode(F.arrays_zip("vocabulary", "class", "key", "known")).alias("word", "x")).select("bundle", "word", "x.*")
     same = Window.partitionBy("vocabulary")
     first = F.row_number().over(same.orderBy("bundle")) == 1
-    return words.select("bundle", "word", F.sum("known").over(same).alias("count"), first.alias("first"), "class")
-
-
-def segments_of(words: np.ndarray, classes: np.ndarray, lengths: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """The class sequences of the documents ``used``, cut and padded with -1."""
-    docs = np.split(classes[words].astype(np.int32), np.cumsum(lengths)[:-1])
-    padded = [np.pad(d, (0, -len(d) % SEGMENT), constant_values=-1) for d, u in zip(docs, used, strict=True) if u]
-    return np.concatenate([np.zeros(0, np.int32), *padded]).reshape(-1, SEGMENT)
+    counted = words.select("bundle", "word", F.sum("known").over(same).alias("count"), first.alias("first"), "class", "key")
+    return counted.withColumn("key", F.when(F.col("first") & (F.col("count") >= COMMON), F.col("key")))
 
 
-def arrays(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    return np.frombuffer(row["words"], "<u4"), np.frombuffer(row["classes"], "<u2"), np.array(row["lengths"]), ~np.array(row["held_out"])
+def arrays(row: dict, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers, the class of each number, lengths of the documents and which
+    of them are for training. ``common``: sorted keys of the common words, whose
+    classes follow those of the rare ones."""
+    classes, keys = np.frombuffer(row["classes"], "<u2").astype(np.int32), np.array(row["key"], np.int64)
+    at = np.searchsorted(common, keys)
+    own = np.append(common, 0)[at] == keys
+    own &= at < len(common)
+    return np.frombuffer(row["words"], "<u4"), np.where(own, CLASSES + at, classes), np.array(row["lengths"]), ~np.array(row["held_out"])
 
 
-def train(bundles: DataFrame, class_counts: np.ndarray, rounds: int) -> Model:
+def train(bundles: DataFrame, class_counts: np.ndarray, common: np.ndarray, rounds: int) -> Model:
     """Baum-Welch over all training texts in every round."""
-    model = Model.initial(class_counts)
+    model, states = Model.initial(class_counts), [f"state_{s}" for s in range(STATES)]
+    shape = (1 + STATES + len(class_counts), STATES)
     for _ in range(rounds):
 
         def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(STATES + STATES**2 + STATES * CLASSES)
+            total = np.zeros(shape)
             for batch in batches:
                 for row in batch.to_pylist():
-                    segments = segments_of(*arrays(row))
-                    for at in range(0, len(segments), 4096):
-                        total += model.expected_counts(segments[at : at + 4096])
-            cells = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "expected"])
-
-        added = bundles.select("held_out", "lengths", "words", "classes").mapInArrow(expect, "cell long, expected double").groupBy("cell").agg(F.sum("expected").alias("expected")).toPandas()
-        counts = np.zeros(STATES + STATES**2 + STATES * CLASSES)
-        counts[added["cell"]] = added["expected"]
+                    words, classes, lengths, used = arrays(row, common)
+                    if used.any():
+                        total += model.expected_counts(classes[words[np.repeat(used, lengths)]], lengths[used])
+            cells = np.flatnonzero(total.any(1))
+            yield pa.RecordBatch.from_arrays([pa.array(cells), *map(pa.array, total[cells].T.astype(np.float32))], ["cell", *states])
+
+        found = bundles.select("held_out", "lengths", "words", "classes", "key").mapInArrow(expect, ", ".join(["cell long", *(f"{s} float" for s in states)]))
+        added = found.groupBy("cell").agg(*(F.sum(s).alias(s) for s in states)).toPandas()
+        counts = np.zeros(shape)
+        counts[added["cell"]] = added[states]
         model = Model.from_counts(counts)
     return model
 
@@ -177,14 +198,17 @@ def scores(docs: DataFrame, held_out: Column, rounds: int = 6, id_col: str = "do
     bundles = materialize(rows.mapInArrow(bundle, BUNDLE), "bundles")
     counts = materialize(word_counts(bundles), "word-counts")
     bundles = bundles.drop("vocabulary", "class", "known")
-    sums = np.zeros((CLASSES, 2))  # tokens and distinct words of each class in training texts
-    for k, tokens, distinct in counts.where("first and count > 0").groupBy("class").agg(F.sum("count"), F.count("*")).collect():
+    own = counts.where(F.col("key").isNotNull()).select("key", "count").toPandas().sort_values("key")
+    common = own["key"].to_numpy(np.int64)
+    sums = np.zeros((CLASSES + len(common), 2))  # tokens of each class in training texts, and distinct words of shared ones
+    sums[CLASSES:, 0] = own["count"]
+    for k, tokens, distinct in counts.where(F.col("first") & F.col("count").between(1, COMMON - 1)).groupBy("class").agg(F.sum("count"), F.count("*")).collect():
         sums[k] = tokens, distinct
-    model, (total, distinct) = train(bundles, sums[:, 0], rounds), sums.sum(0)
+    model, (total, distinct) = train(bundles, sums[:, 0], common, rounds), sums.sum(0) + (0, len(common))
 
     def score(one: pa.Table, known: pa.Table) -> pa.Table:
         row = one.to_pylist()[0]
-        words, classes, lengths, used = arrays(row)
+        words, classes, lengths, used = arrays(row, common)
         count = np.zeros(len(classes))
         count[known["word"].to_numpy()] = known["count"].to_numpy()
         in_class = np.log10((count + 1) / (sums[classes].sum(1) + 1))
