@@ -35,7 +35,7 @@ from loanlens.operators.joins import lookback_pairs
 from loanlens.sources.schemas import RAW_SCHEMAS
 
 
-BATCH_BYTES = "8g"
+BATCH_BYTES = 8 << 30
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

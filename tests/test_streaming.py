@@ -52,6 +52,14 @@ def test_dedup_stream_survives_restarts(spark, odd, arrivals):
     assert _rows(got) == _rows(want)
 
 
+def test_backlog_without_file_limit(spark, odd):
+    """By default a batch is bounded by bytes, and a single file can be streamed."""
+    run = tempfile.mkdtemp(prefix="stream-default-")
+    st.dedup_trans_stream(spark, os.path.join(odd, "trans.parquet"), f"{run}/sink", f"{run}/ckpt")
+    want = clean_trans(read_table(spark, odd, "trans")).dropDuplicates(["trans_id"])
+    assert _rows(st.read_dedup_sink(spark, f"{run}/sink")) == _rows(want)
+
+
 def test_account_stats_stream_matches_batch(spark, odd, arrivals):
     run = tempfile.mkdtemp(prefix="stream-acct-")
     src, sink, ckpt = f"{run}/in", f"{run}/sink", f"{run}/ckpt"
