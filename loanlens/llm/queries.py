@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import exact_dedup, hidden_markov, packing, repeated_phrases, secret_scan, simhash, token_counts, top_k, toxicity, tree_bpe
+from loanlens.llm import exact_dedup, filter_audit, hidden_markov, packing, periodic_runs, repeated_lines, repeated_phrases, secret_scan, simhash, token_counts, top_k, toxicity, tree_bpe
 from loanlens.llm.common import read, tokenizer_file
 
 
@@ -73,3 +73,26 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of every document without passages that an earlier one has."""
     left = repeated_phrases.remove_repeats(read(spark, base_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove in every order, for each source."""
+    return filter_audit.filter_effects(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+
+
+def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document without lines that three or more have."""
+    left = repeated_lines.remove_lines(read(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_summary(found: DataFrame) -> DataFrame:
+    """Of each document's runs: how many, the one repeated most often, and digests
+    of all runs and of the text without repetitions."""
+    exponent = lambda r: r["length"] / r["period"]
+    top = F.array_max(F.transform("runs", lambda r: F.struct(exponent(r).alias("e"), (-r["start"]).alias("s"), (-r["period"]).alias("p"), r["length"].alias("length"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), top.alias("top"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    start, length, period = -F.col("top.s"), F.col("top.length"), -F.col("top.p")
+    thousandths = F.expr("1000 * top.length div -top.p").alias("exponent_milli")
+    return rows.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"), thousandths, "runs_sha256", "collapsed_sha256")

@@ -117,12 +117,15 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def store(docs: DataFrame) -> DataFrame:
     """The bundles as a bucketed table in the shared folder: what is later
-    brought to them by name travels, the texts don't."""
+    brought to them by name travels, the texts don't. The catalog needs to know
+    the table only until it is resolved; its files stay."""
     spark, name = docs.sparkSession, f"phrases_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = docs.mapInArrow(pack, "bundle long, doc_ids array<long>, texts array<string>")
     packed.write.bucketBy(buckets, "bundle").option("path", scratch_dir(spark, "bundles")).option("compression", "zstd").saveAsTable(name)
-    return spark.table(name)
+    bundles = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return bundles
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
