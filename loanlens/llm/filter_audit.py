@@ -14,10 +14,9 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.llm.common import WHITE
 from loanlens.session import materialize
 
-WHITE = r"[\x20\x09-\x0D]+"
-
 
 def quality_filters(text: Column, words: Column) -> dict[str, Column]:
     """What fails a document, from its text and its words: A too few words, B

@@ -17,12 +17,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanlens.llm.common import RecentCache, texts
+from loanlens.llm.common import WHITE, texts
 from loanlens.llm.repeated_phrases import rolling, word_hash
 
 RUN = pa.struct([(c, pa.int64()) for c in ("start", "length", "period")])
-BATCH_BYTES = 8 << 20
+PART_BYTES = 8 << 20  # of text that is searched together
 
 
 def least(period: int, min_words: int, repeats: int) -> int:
@@ -110,15 +111,13 @@ def find_runs(words: np.ndarray, sizes: np.ndarray, min_words: int = 6, repeats:
     return [sorted(runs, key=lambda r: (r[0], r[2])) for runs in found]
 
 
-def collapse(words: list[bytes], runs: list[tuple[int, int, int]]) -> bytes:
-    """The words but for those that a run repeats after its first period."""
-    if not runs:
-        return b" ".join(words)
-    change = np.zeros(len(words) + 1, np.int64)
+def repeats_of(n_words: int, runs: list[tuple[int, int, int]]) -> list[bool]:
+    """Which words a run repeats after its first period."""
+    change = np.zeros(n_words + 1, np.int64)
     for start, length, period in runs:
         change[start + period] += 1
         change[start + length] -= 1
-    return b" ".join([w for w, k in zip(words, np.cumsum(change).tolist(), strict=False) if not k])
+    return (np.cumsum(change)[:-1] > 0).tolist()
 
 
 def periodic_runs(docs: DataFrame, min_words: int = 6, repeats: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,23 +130,28 @@ def periodic_runs(docs: DataFrame, min_words: int = 6, repeats: int = 4, id_col:
     repeated rows; an empty table gives an empty one.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("runs array<struct<start: long, length: long, period: long>>, repeated array<boolean>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            ids, all_texts = batch["doc_id"], batch["text"].cast(pa.binary())
-            start = size = 0
-            for k in range(len(ids)):
-                size += len(all_texts[k].as_buffer())
-                if size >= BATCH_BYTES or k == len(ids) - 1:
-                    yield of_part(ids[start : k + 1], all_texts[start : k + 1])
+            parts, start, size = [of_part(batch[:0])], 0, 0
+            for k, text in enumerate(batch):
+                size += len(text.as_buffer())
+                if size >= PART_BYTES or k == len(batch) - 1:
+                    parts.append(of_part(batch[start : k + 1]))
                     start, size = k + 1, 0
+            yield pa.concat_arrays(parts)
 
-    def of_part(ids: pa.Array, part: pa.Array) -> pa.RecordBatch:
-        words = [text.split() for text in part.to_pylist()]  # bytes are cut at ASCII white space only
+    def of_part(part: pa.Array) -> pa.Array:
+        words = [text.split() for text in part.cast(pa.binary()).to_pylist()]  # bytes are cut at ASCII white space only
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         hashes = np.fromiter((word_hash[w] for of_text in words for w in of_text), np.uint64, int(sizes.sum()))
         runs = find_runs(hashes, sizes, min_words, repeats)
-        left = [collapse(w, r) for w, r in zip(words, runs, strict=True)]
         named = [[dict(zip(("start", "length", "period"), r, strict=True)) for r in of_text] for of_text in runs]
-        return pa.RecordBatch.from_arrays([ids, pa.array(named, pa.list_(RUN)), pa.array(left, pa.binary()).cast(pa.string())], ["doc_id", "runs", "collapsed"])
-
-    return texts(docs, id_col, text_col).mapInArrow(scan, "doc_id long, runs array<struct<start: long, length: long, period: long>>, collapsed string")
+        repeated = [repeats_of(n, r) if r else None for n, r in zip(sizes.tolist(), runs, strict=True)]
+        return pa.StructArray.from_arrays([pa.array(named, pa.list_(RUN)), pa.array(repeated, pa.list_(pa.bool_()))], ["runs", "repeated"])
+
+    found = texts(docs, id_col, text_col).select("doc_id", "text", scan("text").alias("found"))
+    words = F.array_remove(F.split("text", WHITE), "")
+    once = F.filter("words", lambda word, i: ~F.get("found.repeated", i))
+    left = F.array_join(F.when(F.col("found.repeated").isNull(), F.col("words")).otherwise(once), " ")
+    return found.select("doc_id", "found", words.alias("words")).select("doc_id", "found.runs", left.alias("collapsed"))

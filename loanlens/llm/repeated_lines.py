@@ -147,16 +147,21 @@ def remove_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, id_col
     asked = sharded.select("shard", "bundle", "key", "fingerprint").groupBy("shard")
     repeated = asked.cogroup(index.groupBy("shard")).applyInArrow(probe, "bundle long, key long, fingerprint int, last long")
 
-    def remove(one: pa.Table, shared: pa.Table) -> pa.Table:
-        row, rows = one.to_pylist()[0], []
+    def mark(one: pa.Table, shared: pa.Table) -> pa.Table:
+        """How many lines each document of a bundle has, and which of them go if any do."""
+        row, found = one.to_pylist()[0], []
         keys, fingerprints = read_lines(shared)
         keeper = {k << 32 | f: i for k, f, i in zip(keys.tolist(), fingerprints.tolist(), shared["last"].to_pylist(), strict=True)}
         for doc_id, text in zip(row["doc_ids"], row["texts"], strict=True):
             own, text = FIRST if doc_id is None else doc_id, text.encode()
-            stays = [h is None or keeper.get(int.from_bytes(h), own) == own for h in line_hashes(text, min_chars)] if keeper else [True] * (text.count(b"\n") + 1)
-            kept = text if all(stays) else b"\n".join([line for line, s in zip(text.split(b"\n"), stays, strict=True) if s])
-            rows.append((doc_id, len(stays), stays.count(False), kept.decode()))
-        kinds = {"doc_id": pa.int64(), "n_lines": pa.int64(), "n_dropped": pa.int64(), "kept": pa.string()}
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values(), strict=True)], schema=pa.schema(kinds))
-
-    return bundles.groupBy("bundle").cogroup(repeated.groupBy("bundle")).applyInArrow(remove, "doc_id long, n_lines long, n_dropped long, kept string")
+            goes = [h is not None and keeper.get(int.from_bytes(h), own) != own for h in line_hashes(text, min_chars)] if keeper else []
+            found.append({"n_lines": text.count(b"\n") + 1, "goes": goes if any(goes) else None})
+        kinds = pa.struct({"n_lines": pa.int64(), "goes": pa.list_(pa.bool_())})
+        return pa.table([pa.array([row["bundle"]], pa.int64()), pa.array([found], pa.list_(kinds))], ["bundle", "found"])
+
+    marked = bundles.groupBy("bundle").cogroup(repeated.groupBy("bundle")).applyInArrow(mark, "bundle long, found array<struct<n_lines: long, goes: array<boolean>>>")
+    rows = bundles.join(marked, "bundle").select(F.explode(F.arrays_zip("doc_ids", "texts", "found")).alias("d")).select("d.doc_ids", "d.texts", "d.found.*")
+    stay = F.filter(F.split("texts", "\n"), lambda line, i: ~F.get("goes", i))
+    n_dropped = F.coalesce(F.size(F.filter("goes", lambda g: g)), F.lit(0)).cast("long")
+    kept = F.when(F.col("goes").isNull(), F.col("texts")).otherwise(F.array_join(stay, "\n"))
+    return rows.select(F.col("doc_ids").alias("doc_id"), "n_lines", n_dropped.alias("n_dropped"), kept.alias("kept"))
