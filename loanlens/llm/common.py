@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.session import scratch_dir
 from loanlens.sources.tables import table_path
 
 # Words as every operator here understands them: runs of anything but ASCII
@@ -29,6 +31,18 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def bucketed(df: DataFrame, key: str) -> DataFrame:
+    """``df`` stored in the shared folder by ``key``: what is later brought to its
+    rows by that key travels, the rows don't. The catalog needs to know the table
+    only until it is resolved; its files stay."""
+    spark, name = df.sparkSession, f"bundles_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", scratch_dir(spark, "bundles")).option("compression", "zstd").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Contents of a tokenizer file. The caller sends them to the executors
     (one to two MB), which need no access to the folder."""

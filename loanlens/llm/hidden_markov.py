@@ -1,60 +1,46 @@
 """Scores of texts under a hidden Markov language model.
 
-Latent states emit common words, and classes of rare ones, which emit their words
-by their counts in the training texts. Documents are kept in bundles that number their own words,
-so a word's count reaches a bundle once, however often it occurs there. Each
-round of Baum-Welch training adds up the expected counts of all bundles; scaled
-forward recursion gives the exact likelihood of a text.
+Latent states emit classes of words, and classes their words by the counts in the
+training texts. Classes are ranges of word hashes; their number grows with the
+vocabulary, so that most common words have one to themselves. Documents are kept
+in bundles that number their own words. In each round of Baum-Welch training a
+bundle gets the emission probabilities of its own classes, and Spark adds up the
+expected counts; the driver sees only those of starts and moves between states.
+Scaled forward recursion gives the exact likelihood of a text.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
-from hashlib import blake2b
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.common import bucketed
 from loanlens.session import materialize
 
-CLASSES, STATES = 2048, 8
-COMMON = 10  # words with so many occurrences in training texts are classes of their own
+STATES = 8
+CLASS_WORDS, LEAST_BITS = 256, 12  # distinct words of a class on average, once there are 4,096 classes
+SHARD_WORDS = 1 << 20  # words of all bundles that are counted together
 CHUNK = 1 << 18  # words whose expected counts are added up together
 BUNDLE_BYTES = 8 << 20
-BUNDLE = "bundle long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, words binary, classes binary, vocabulary array<binary>, class array<int>, key array<long>, known array<long>"
+BUNDLE = "bundle long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, words binary, keys binary, known binary"
+EMITS = [f"state_{s}" for s in range(STATES)]
 END = b""  # the token after the last word of each text
 
 
-def word_class(word: bytes) -> int:
-    """Rare words with the same last three bytes before punctuation share a class."""
-    return zlib.crc32((word.rstrip(b".,;:!?") or word)[-3:]) % CLASSES if word else 0
-
-
 class Model:
-    """Start, transition (from, to) and emission (state, class) probabilities."""
+    """Start, transition (from, to) and emission (state, class) probabilities,
+    the last for the classes of one bundle."""
 
     def __init__(self, start: np.ndarray, moves: np.ndarray, emits: np.ndarray):
         self.start, self.moves, self.emits = start, moves, emits
 
-    @classmethod
-    def initial(cls, class_counts: np.ndarray, seed: int = 11) -> Model:
-        """States that tend to last, with the overall class frequencies disturbed at random."""
-        emits = (class_counts + 0.1) * np.exp(np.random.default_rng(seed).standard_normal((STATES, len(class_counts))))
-        moves = np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1))
-        return cls(np.full(STATES, 1 / STATES), moves, emits / emits.sum(1, keepdims=True))
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray) -> Model:
-        """The most likely model for expected counts, each raised a little. Rows
-        are the start, the moves from each state and the classes; columns states."""
-        start, moves, emits = np.split(counts + 0.01, [1, 1 + STATES])
-        return cls(start[0] / start.sum(), moves / moves.sum(1, keepdims=True), (emits / emits.sum(0)).T)
-
     def expected_counts(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Forward-backward over whole texts, given as for ``log10_likelihoods``.
         The first words of all texts are stored together, then the second ones."""
@@ -110,26 +96,26 @@ class Model:
 
 
 def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as numbers of words, which each bundle numbers for itself. The
-    bundle's last columns hold these words and their counts in training texts."""
+    """Documents as numbers of words in the order of their hashes (``keys``), with
+    the count of each word in the bundle's training texts (``known``)."""
     names, task = count(TaskContext.get().partitionId() << 32), []
 
     def packed() -> pa.RecordBatch:
         numbers = {END: 0}
-        words = [np.array([numbers.setdefault(w, len(numbers)) for w in (*text.split(), END)], "<u4") for _, _, text in task]
-        every, held = np.concatenate(words), np.array([h for _, h, _ in task])
-        known = np.bincount(np.concatenate([np.zeros(0, np.int64), *(w for w, h in zip(words, held, strict=True) if not h)]).astype(np.int64), minlength=len(numbers))
-        classes = np.array(list(map(word_class, numbers)), "<u2")
-        keys = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in numbers), "<i8")
-        row = [next(names), [d for d, _, _ in task], held.tolist(), [len(w) for w in words], every.tobytes(), classes.tobytes(), list(numbers), classes.tolist(), keys, known.tolist()]
-        kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()))
+        words = np.fromiter((numbers.setdefault(w, len(numbers)) for _, _, text in task for w in (*text, END)), np.uint32)
+        lengths, held = np.array([len(text) + 1 for *_, text in task]), np.array([h for _, h, _ in task])
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+        known = np.bincount(words[np.repeat(~held, lengths)], minlength=len(numbers))
+        order = np.argsort(keys)
+        row = [next(names), [d for d, *_ in task], held.tolist(), lengths.tolist(), np.argsort(order).astype("<u4")[words].tobytes(), keys[order].tobytes(), known[order].astype("<u4").tobytes()]
+        kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary())
         task.clear()
-        return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], ["bundle", "doc_ids", "held_out", "lengths", "words", "classes", "vocabulary", "class", "key", "known"])
+        return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], ["bundle", "doc_ids", "held_out", "lengths", "words", "keys", "known"])
 
     size = 0
     for batch in batches:
         for doc_id, held, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "held_out", "text")), strict=True):
-            task.append((doc_id, held, text.encode().lower()))  # of bytes, lower and split know ASCII only
+            task.append((doc_id, held, text.encode().lower().split()))  # of bytes, lower and split know ASCII only
             size += len(text) + 64
             if size >= BUNDLE_BYTES:
                 yield packed()
@@ -138,53 +124,102 @@ def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def word_counts(bundles: DataFrame) -> DataFrame:
-    """For each bundle and word number: the word's class, its count in all training
-    texts, and whether this is the row that stands for the word itself; common
-    words have their key there."""
-    words = bundles.select("bundle", F.posexplode(F.arrays_zip("vocabulary", "class", "key", "known")).alias("word", "x")).select("bundle", "word", "x.*")
-    same = Window.partitionBy("vocabulary")
-    first = F.row_number().over(same.orderBy("bundle")) == 1
-    counted = words.select("bundle", "word", F.sum("known").over(same).alias("count"), first.alias("first"), "class", "key")
-    return counted.withColumn("key", F.when(F.col("first") & (F.col("count") >= COMMON), F.col("key")))
-
-
-def arrays(row: dict, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers, the class of each number, lengths of the documents and which
-    of them are for training. ``common``: sorted keys of the common words, whose
-    classes follow those of the rare ones."""
-    classes, keys = np.frombuffer(row["classes"], "<u2").astype(np.int32), np.array(row["key"], np.int64)
-    at = np.searchsorted(common, keys)
-    own = np.append(common, 0)[at] == keys
-    own &= at < len(common)
-    return np.frombuffer(row["words"], "<u4"), np.where(own, CLASSES + at, classes), np.array(row["lengths"]), ~np.array(row["held_out"])
-
-
-def train(bundles: DataFrame, class_counts: np.ndarray, common: np.ndarray, rounds: int) -> Model:
-    """Baum-Welch over all training texts in every round."""
-    model, states = Model.initial(class_counts), [f"state_{s}" for s in range(STATES)]
-    shape = (1 + STATES + len(class_counts), STATES)
-    for _ in range(rounds):
+def ranges(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The first ``bits`` bits of sorted hashes, which cut them into equal ranges."""
+    return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+
 
-        def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    words, classes, lengths, used = arrays(row, common)
-                    if used.any():
-                        total += model.expected_counts(classes[words[np.repeat(used, lengths)]], lengths[used])
-            cells = np.flatnonzero(total.any(1))
-            yield pa.RecordBatch.from_arrays([pa.array(cells), *map(pa.array, total[cells].T.astype(np.float32))], ["cell", *states])
-
-        found = bundles.select("held_out", "lengths", "words", "classes", "key").mapInArrow(expect, ", ".join(["cell long", *(f"{s} float" for s in states)]))
-        added = found.groupBy("cell").agg(*(F.sum(s).alias(s) for s in states)).toPandas()
-        counts = np.zeros(shape)
-        counts[added["cell"]] = added[states]
-        model = Model.from_counts(counts)
-    return model
-
-
-def scores(docs: DataFrame, held_out: Column, rounds: int = 6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def word_counts(bundles: DataFrame) -> DataFrame:
+    """Counts of the words over all bundles, by shards of hashes. A row for each
+    bundle and shard has the counts of the bundle's words there; a row without a
+    bundle has all words of the shard that training texts hold."""
+    n_words = bundles.agg(F.sum(F.octet_length("keys"))).first()[0] or 0
+    bits = (n_words // 8 // SHARD_WORDS).bit_length()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, known = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["known"], np.uint32)
+                shards, first = np.unique(ranges(keys, bits), return_index=True)
+                parts = [[p.tobytes() for p in np.split(x, first[1:])] for x in (keys, known)]
+                yield pa.RecordBatch.from_arrays([pa.array(shards), pa.array(np.full(len(shards), row["bundle"])), *(pa.array(p, pa.binary()) for p in parts)], ["shard", "bundle", "keys", "known"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys, known = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("known", np.uint32)))
+        words, number = np.unique(keys, return_inverse=True)
+        total = np.bincount(number, known).astype(np.int64)
+        ends = np.cumsum([len(k) // 8 for k in rows["keys"].to_pylist()])
+        own = [c.tobytes() for c in np.split(total[number], ends[:-1])]
+        columns = ([*rows["bundle"].to_pylist(), None], [rows["shard"][0].as_py()] * (len(own) + 1), [None] * len(own) + [words[total > 0].tobytes()], [*own, total[total > 0].tobytes()])
+        return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)], ["bundle", "shard", "keys", "counts"])
+
+    dealt = bundles.select("bundle", "keys", "known").mapInArrow(deal, "shard long, bundle long, keys binary, known binary")
+    return materialize(dealt.groupBy("shard").applyInArrow(add, "bundle long, shard long, keys binary, counts binary"), "word-counts")
+
+
+def class_counts(counts: DataFrame, bits: int) -> DataFrame:
+    """Tokens and distinct words of each class in training texts."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                found, first = np.unique(ranges(np.frombuffer(row["keys"], np.uint64), bits), return_index=True)
+                words = np.frombuffer(row["counts"], np.int64)
+                tokens = np.add.reduceat(words, first) if len(first) else words
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (found, tokens, np.diff(first, append=len(words))))), ["class", "tokens", "distinct"])
+
+    found = counts.where("bundle is null").select("keys", "counts").mapInArrow(add, "class long, tokens long, distinct long")
+    return materialize(found.groupBy("class").agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")), "classes")
+
+
+class Bundle:
+    """A bundle's texts as numbers of its own classes, and what is known of these."""
+
+    def __init__(self, row: dict, classes: pa.Table, bits: int):
+        self.row, self.lengths, self.used = row, np.array(row["lengths"]), ~np.array(row["held_out"])
+        self.words = np.frombuffer(row["words"], "<u4")
+        self.own, self.number = np.unique(ranges(np.frombuffer(row["keys"], np.uint64), bits), return_inverse=True)
+        self.at = np.searchsorted(self.own, classes["class"].to_numpy())
+        self.classes = classes
+
+    def column(self, name: str, missing: float = 0) -> np.ndarray:
+        """Of all own classes; those without training texts are not in the table."""
+        values = np.full(len(self.own), missing, float)
+        values[self.at] = self.classes[name].to_numpy()
+        return values
+
+    def model(self, start: np.ndarray, moves: np.ndarray, unseen: np.ndarray) -> Model:
+        return Model(start, moves, np.stack([self.column(e, u) for e, u in zip(EMITS, unseen, strict=True)]))
+
+
+def probabilities(expected: DataFrame, bits: int) -> tuple[DataFrame, np.ndarray]:
+    """Emission probabilities of each class for its expected counts by state, each
+    raised a little, and those of classes without any."""
+    found = expected.where("class >= 0")
+    sums = np.array([x or 0 for x in found.agg(*(F.sum(e) for e in EMITS)).first()]) + 0.01 * (1 << bits)
+    return found.select("class", *(((F.col(e) + 0.01) / float(t)).alias(e) for e, t in zip(EMITS, sums, strict=True))), 0.01 / sums
+
+
+def expected_counts(bundles: DataFrame, wanted: DataFrame, before: DataFrame, bits: int, start: np.ndarray, moves: np.ndarray) -> DataFrame:
+    """One round of Baum-Welch over all training texts: by class and state for the
+    counts of the round before. Classes below zero stand for the start (-9) and
+    the moves from each state."""
+    emits, unseen = probabilities(before, bits)
+
+    def expect(one: pa.Table, known: pa.Table) -> pa.Table:
+        b = Bundle(one.to_pylist()[0], known, bits)
+        found = np.zeros((1 + STATES + len(b.own), STATES))
+        if b.used.any():
+            found = b.model(start, moves, unseen).expected_counts(b.number[b.words[np.repeat(b.used, b.lengths)]], b.lengths[b.used])
+        names = np.concatenate([np.arange(-1 - STATES, 0), b.own])
+        return pa.table([names, *found.T.astype(np.float32)], ["class", *EMITS]).filter(pa.array(found.any(1)))
+
+    texts = bundles.select("bundle", "held_out", "lengths", "words", "keys").groupBy("bundle")
+    found = texts.cogroup(wanted.join(emits, "class").groupBy("bundle")).applyInArrow(expect, ", ".join(["class long", *(f"{e} float" for e in EMITS)]))
+    return materialize(found.groupBy("class").agg(*(F.sum(e).alias(e) for e in EMITS)), "expected-counts")
+
+
+def scores(docs: DataFrame, held_out: Column, rounds: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Logarithms to base 10 of the probability of every whole text.
 
     Words are lower-cased (A to Z) and cut at ASCII white space; an end token
@@ -192,33 +227,49 @@ def scores(docs: DataFrame, held_out: Column, rounds: int = 6, id_col: str = "do
     per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens
     that training texts have), ``train_tokens`` (their total), ``base_score``
     (by word frequency alone, one added to each count) and ``score``. Null and
-    empty texts consist of the end token.
+    empty texts consist of the end token; repeated rows are texts of their own.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(text_col, F.lit("")).alias("text"))
-    bundles = materialize(rows.mapInArrow(bundle, BUNDLE), "bundles")
-    counts = materialize(word_counts(bundles), "word-counts")
-    bundles = bundles.drop("vocabulary", "class", "known")
-    own = counts.where(F.col("key").isNotNull()).select("key", "count").toPandas().sort_values("key")
-    common = own["key"].to_numpy(np.int64)
-    sums = np.zeros((CLASSES + len(common), 2))  # tokens of each class in training texts, and distinct words of shared ones
-    sums[CLASSES:, 0] = own["count"]
-    for k, tokens, distinct in counts.where(F.col("first") & F.col("count").between(1, COMMON - 1)).groupBy("class").agg(F.sum("count"), F.count("*")).collect():
-        sums[k] = tokens, distinct
-    model, (total, distinct) = train(bundles, sums[:, 0], common, rounds), sums.sum(0) + (0, len(common))
+    bundles = bucketed(rows.mapInArrow(bundle, BUNDLE), "bundle")
+    counts = word_counts(bundles)
+    vocabulary = (counts.where("bundle is null").agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
+    bits = max(LEAST_BITS, (vocabulary // CLASS_WORDS).bit_length())
+    classes = class_counts(counts, bits)
+    total = classes.agg(F.sum("tokens")).first()[0] or 0
+
+    def own_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = np.unique(ranges(np.frombuffer(row["keys"], np.uint64), bits))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), row["bundle"])), pa.array(own)], ["bundle", "class"])
+
+    wanted = materialize(bundles.select("bundle", "keys").mapInArrow(own_classes, "bundle long, class long"), "own-classes")
+
+    # States that tend to last, with the class frequencies disturbed at random.
+    start, moves = np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1))
+    noise = lambda s: F.exp(4 * F.pmod(F.xxhash64("class", F.lit(s)), F.lit(1 << 20)) / (1 << 20) - 2)
+    expected = classes.select("class", *((F.col("tokens") * noise(s)).alias(e) for s, e in enumerate(EMITS)))
+    for _ in range(rounds):
+        expected = expected_counts(bundles, wanted, expected, bits, start, moves)
+        steps = np.full((1 + STATES, STATES), 0.01)
+        for row in expected.where("class < 0").collect():
+            steps[row["class"] + 1 + STATES] += row[1:]
+        start, moves = steps[0] / steps[0].sum(), steps[1:] / steps[1:].sum(1, keepdims=True)
+    emits, unseen = probabilities(expected, bits)
 
     def score(one: pa.Table, known: pa.Table) -> pa.Table:
-        row = one.to_pylist()[0]
-        words, classes, lengths, used = arrays(row, common)
-        count = np.zeros(len(classes))
-        count[known["word"].to_numpy()] = known["count"].to_numpy()
-        in_class = np.log10((count + 1) / (sums[classes].sum(1) + 1))
-        starts = np.cumsum(lengths) - lengths
-        add = lambda x: np.add.reduceat(x[words], starts)
+        b = Bundle(one.to_pylist()[0], known, bits)
+        n = np.frombuffer(b"".join(b.row["counts"]), np.int64)
+        in_class = np.log10((n + 1) / (b.column("tokens") + b.column("distinct") + 1)[b.number])
+        starts = np.cumsum(b.lengths) - b.lengths
+        add = lambda x: np.add.reduceat(x[b.words], starts)
         columns = {
-            "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": ~used, "n_tokens": lengths, "n_known": add((count > 0).astype(np.int64)), "train_tokens": np.full(len(lengths), int(total)),
-            "base_score": add(np.log10((count + 1) / (total + distinct + 1))), "score": add(in_class) + model.log10_likelihoods(classes[words], lengths),
+            "doc_id": pa.array(b.row["doc_ids"], pa.int64()), "held_out": ~b.used, "n_tokens": b.lengths, "n_known": add((n > 0).astype(np.int64)), "train_tokens": np.full(len(b.lengths), total),
+            "base_score": add(np.log10((n + 1) / (total + vocabulary + 1))), "score": add(in_class) + b.model(start, moves, unseen).log10_likelihoods(b.number[b.words], b.lengths),
         }
         return pa.table(columns)
 
-    both = bundles.groupBy("bundle").cogroup(counts.select("bundle", "word", "count").groupBy("bundle"))
+    by_bundle = counts.where("bundle is not null").groupBy("bundle").agg(F.sort_array(F.collect_list(F.struct("shard", "counts")))["counts"].alias("counts"))
+    known = wanted.join(emits, "class").join(classes, "class", "left").na.fill(0)
+    both = bundles.drop("known").join(by_bundle, "bundle").groupBy("bundle").cogroup(known.groupBy("bundle"))
     return both.applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -10,7 +10,6 @@ with those of all other bundles, word for word, by a hash of 96 bits.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
@@ -23,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import RecentCache, texts
-from loanlens.session import materialize, scratch_dir
+from loanlens.llm.common import RecentCache, bucketed, texts
+from loanlens.session import materialize
 
 PHRASE = 16  # words
 BUNDLE_BYTES = 8 << 20
@@ -116,16 +115,8 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def store(docs: DataFrame) -> DataFrame:
-    """The bundles as a bucketed table in the shared folder: what is later
-    brought to them by name travels, the texts don't. The catalog needs to know
-    the table only until it is resolved; its files stay."""
-    spark, name = docs.sparkSession, f"phrases_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.mapInArrow(pack, "bundle long, doc_ids array<long>, texts array<string>")
-    packed.write.bucketBy(buckets, "bundle").option("path", scratch_dir(spark, "bundles")).option("compression", "zstd").saveAsTable(name)
-    bundles = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return bundles
+    """The documents in bundles that stay where they are from then on."""
+    return bucketed(docs.mapInArrow(pack, "bundle long, doc_ids array<long>, texts array<string>"), "bundle")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
