@@ -103,8 +103,10 @@ FORMULA_NUMERIC = (
 FORMULA_CATEGORICAL = ["frequency", "type_disp"]
 
 
-def feature_table_dummies(with_stats: DataFrame, card_as_of_loan: bool = False) -> DataFrame:
+def feature_table_dummies(with_stats: DataFrame, card_as_of_loan: bool = False, indicators: bool = True) -> DataFrame:
     """One row per borrower: 34 numeric predictors and ``response``; NULLs kept.
+    Without ``indicators`` the categories stay text, for an encoder that learns
+    their levels.
 
     ``card_as_of_loan`` counts only cards issued on or before the loan date,
     so cards issued later do not leak into the predictors, nor does their type."""
@@ -118,11 +120,14 @@ def feature_table_dummies(with_stats: DataFrame, card_as_of_loan: bool = False)
         *[F.col(c) for c in STAT_COLUMNS],
         binary_flag("gender", "F", "M").alias("gender"),
         presence_flag("date_card", as_of="date_loan" if card_as_of_loan else None).alias("has_card"),
-        *one_hot(),
+        *(one_hot() if indicators else map(F.col, ONE_HOT_LEVELS)),
         binary_label("status").alias("response"),
     )
 
 
+NUMERIC_PREDICTORS = DUMMY_PREDICTORS[: -sum(map(len, ONE_HOT_LEVELS.values()))]
+
+
 def feature_table_formula(with_stats: DataFrame) -> DataFrame:
     """One row per borrower in the formula layout: numbers, the two text
     categories and ``response``. Here gender and label follow the formula
@@ -170,20 +175,6 @@ def found_levels(df: DataFrame, cols: Sequence[str], keep: Sequence[str], levels
     return salted_join(rows, levels, "column", salts).select(*keep, F.concat_ws("_", "column", "level").alias("feature"), value.alias("value"))
 
 
-def formula_encode(df: DataFrame, numeric: Sequence[str] = FORMULA_NUMERIC, categorical: Sequence[str] = FORMULA_CATEGORICAL, label: str = "response") -> tuple[DataFrame, dict[str, str]]:
-    """Wide formula encoding for training: keys, numeric predictors as DOUBLE
-    (NULL kept), indicators of the levels and ``label`` as DOUBLE.
-
-    Indicator columns are numbered, since a level may hold any text. Returns the
-    frame and the feature that each predictor column stands for, in order. The
-    levels reach the driver, as they are what the model is made of."""
-    levels = formula_levels(df, categorical).orderBy("column", F.desc("n"), "level").collect()
-    names = {f"{r['column']}_{i}": (r["column"], r["level"]) for i, r in enumerate(levels)}
-    dummies = [F.when(F.col(c) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name) for name, (c, level) in names.items()]
-    wide = df.select(*KEYS, *[F.col(c).cast("double").alias(c) for c in numeric], *dummies, F.col(label).cast("double").alias("label"))
-    return wide, {c: c for c in numeric} | {name: f"{c}_{level}" for name, (c, level) in names.items()}
-
-
 def formula_long(df: DataFrame, numeric: Sequence[str] = FORMULA_NUMERIC, categorical: Sequence[str] = FORMULA_CATEGORICAL, label: str = "response") -> DataFrame:
     """Long form (keys, feature, value, label) of the formula encoding."""
     rows = df.withColumn("label", F.col(label).cast("double"))

@@ -31,15 +31,23 @@ def _flagged(df: DataFrame, key: str, side: int, alias: str) -> DataFrame:
     ).alias(alias)
 
 
-def outer_join(left: DataFrame, right: DataFrame, key: str, how: str = "full") -> DataFrame:
+def outer_join(left: DataFrame, right: DataFrame, key: str, how: str = "full", suffixes: tuple[str, str] | None = None) -> DataFrame:
     """Equi-join on one column with SQL NULL semantics (NULL keys never match).
 
     ``how`` is ``full`` or ``left``. The key column appears once and is taken
     from whichever side has it. Output columns: the key, then the left side's
-    other columns, then the right side's.
+    other columns, then the right side's. Other names that both sides have get
+    the suffix of their side; without ``suffixes`` they are an error.
     """
     if how not in ("full", "left"):
         raise ValueError(f"unsupported join type: {how}")
+    clashing = [c for c in left.columns if c in right.columns and c != key]
+    if clashing and suffixes is None:
+        raise ValueError(f"columns on both sides of the join: {', '.join(clashing)}")
+    if clashing:
+        left, right = (df.withColumnsRenamed({c: c + suffix for c in clashing}) for df, suffix in zip((left, right), suffixes, strict=True))
+        if len({*left.columns, *right.columns}) < len(left.columns) + len(right.columns) - 1:
+            raise ValueError(f"suffixes {suffixes} do not tell the columns of the sides apart")
     if how == "left":
         # Right rows without a key can neither match nor appear in the result.
         right = right.where(F.col(key).isNotNull())
@@ -63,6 +71,16 @@ def account_holders(account: DataFrame, disposition: DataFrame) -> DataFrame:
     )
 
 
+def all_holders(account: DataFrame, disposition: DataFrame, loan: DataFrame, client: DataFrame, card: DataFrame) -> DataFrame:
+    """Every account, holder, client and card in one wide table, with or without
+    a loan; names that clash get a suffix for their side."""
+    wide = outer_join(account, disposition, "account_id")
+    wide = outer_join(wide, loan, "account_id", "left", suffixes=("_acct", "_loan"))
+    wide = outer_join(wide, client, "client_id", suffixes=("_bank", "_client"))
+    wide = outer_join(wide, card.withColumnRenamed("issued", "date_card"), "disp_id", suffixes=("_disp", "_card"))
+    return wide.select(*BORROWER_COLUMNS)
+
+
 def join_audit(account: DataFrame, disposition: DataFrame, loan: DataFrame, client: DataFrame, card: DataFrame) -> dict[str, DataFrame]:
     """The keys that remain after each join of the full tables, by stage name,
     to see where rows appear or get lost: accounts with their holders, then

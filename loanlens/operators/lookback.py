@@ -1,11 +1,10 @@
 """Balance statistics over look-back windows before each loan.
 
 Window M covers the transactions dated 0 to ``30 * M`` days before the loan
-date, both ends included, so window M contains window M - 1. All windows are
-computed from one band join at the widest window and one grouped aggregation
-with conditional aggregates; transactions are scanned once. Copies of a
-transaction (rows sharing ``trans_id``) count once: the pairs are first reduced
-to distinct (loan, transaction), which reuses the band join's partitioning.
+date, both ends included, so window M contains window M - 1. Transactions are
+scanned once and reduced to totals of each account and day, which can be merged
+into the statistics of any window; only these totals meet the loans. Copies of a
+transaction (rows sharing ``trans_id``) count once.
 """
 
 from __future__ import annotations
@@ -77,14 +76,38 @@ def window_aggregates(months: Sequence[int], stats: bool = True, counts: bool =
     return out
 
 
-def lookback_features(
-    loan: DataFrame,
-    trans: DataFrame,
-    months: Sequence[int] = MONTHS,
-    stats: bool = True,
-    counts: bool = False,
-    salts: int = 4,
-) -> DataFrame:
+def day_totals(trans: DataFrame) -> DataFrame:
+    """Per account and day of cleaned transactions: their number ``n``, and the
+    number, lowest, highest and sum of their balances. Totals of several
+    days, or of separate deliveries without common days, can be merged.
+
+    Rows are spread by account and day, so an account with a large share of
+    all transactions is worked on by as many tasks as it has days."""
+    spread = trans.select("account_id", F.col("date").alias("day"), "trans_id", "balance").where(F.col("account_id").isNotNull()).repartition("account_id", "day")
+    once = spread.groupBy("account_id", "day", "trans_id").agg(F.max("balance").alias("balance"))
+    return once.groupBy("account_id", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("balance").alias("n_balance"),
+        F.min("balance").alias("lowest"),
+        F.max("balance").alias("highest"),
+        F.sum("balance").alias("total"),
+    )
+
+
+def merged_windows(months: Sequence[int], stats: bool = True, counts: bool = False) -> list[Column]:
+    """Statistics of cumulative windows from day totals with their ``age``."""
+    out: list[Column] = []
+    for m in months:
+        inside = lambda c, days=DAYS_PER_MONTH * m: F.when(F.col("age") <= F.lit(days), F.col(c))
+        if stats:
+            mean = F.try_divide(F.sum(inside("total")).cast("double"), F.sum(inside("n_balance")).cast("double"))
+            out += [F.min(inside("lowest")).cast("double").alias(f"min{m}"), F.max(inside("highest")).cast("double").alias(f"max{m}"), mean.alias(f"mean{m}")]
+        if counts:
+            out.append(F.coalesce(F.sum(inside("n")), F.lit(0)).alias(f"n{m}"))
+    return out
+
+
+def lookback_features(loan: DataFrame, trans: DataFrame, months: Sequence[int] = MONTHS, stats: bool = True, counts: bool = False) -> DataFrame:
     """Per cleaned loan whose date parses: ``min/max/mean M`` (and ``nM`` with
     ``counts``) for each window M in ``months``.
 
@@ -92,8 +115,11 @@ def lookback_features(
     its row. Two loans on one account get their own windows.
     """
     months = sorted(months)
-    pairs = distinct_loan_trans(loan, trans, DAYS_PER_MONTH * months[-1], salts=salts)
-    per_loan = pairs.groupBy("loan_id").agg(*window_aggregates(months, stats, counts))
+    # A NULL age counts as -1, outside the band: the predicate then implies no
+    # is-not-NULL filter on the day, which would repeat the parsing of dates.
+    age = F.datediff("date_loan", "day")
+    paired = loan_anchors(loan).join(day_totals(trans), "account_id").where(F.coalesce(age, F.lit(-1)).between(0, DAYS_PER_MONTH * months[-1]))
+    per_loan = paired.withColumn("age", age).groupBy("loan_id").agg(*merged_windows(months, stats, counts))
     out = loan_anchors(loan).select("loan_id", "account_id").join(per_loan, "loan_id", "left")
     cols = [F.col("loan_id"), F.col("account_id")]
     for m in months:

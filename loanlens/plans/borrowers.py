@@ -25,6 +25,11 @@ def borrower_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return borrowers(spark, base_dir)
 
 
+def all_holders_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every account holder, with or without a loan or card, in one wide table."""
+    return joins.all_holders(*(cleaned(spark, base_dir, t) for t in ("account", "disposition", "loan", "client", "card")))
+
+
 def join_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count after each join of the borrower table and after the loan filter."""
     return stage_counts(joins.join_audit(*(cleaned(spark, base_dir, t) for t in ("account", "disposition", "loan", "client", "card"))))

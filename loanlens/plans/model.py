@@ -18,20 +18,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.dates import SECONDS_PER_DAY
 from loanlens.operators import features as feat
 from loanlens.operators import joins, lookback, metrics, profiling
 from loanlens.operators.cleaning import clean_all
 from loanlens.operators.columns import cast_columns
 from loanlens.operators.features import DUMMY_PREDICTORS, KEYS
-from loanlens.operators.model import feature_importance as _importance
-from loanlens.operators.model import forest_stats, score, top_k, train_forest
+from loanlens.operators.forest import Forest, category_encoder, fitted_forest, grow_forest, numeric_encoder
+from loanlens.operators.model import PRESETS, score, top_k, train_forest
 from loanlens.operators.splits import random_split, stratified_split
 from loanlens.plans.features import SEED, TEST_SHARE, feature_matrix_filled, feature_table_dummies_as_of_loan, feature_table_formula
-from loanlens.session import materialize, run_folder, store
+from loanlens.session import materialize, run_folder, scratch_dir, store
 from loanlens.sources.catalog import scan_catalog
 from loanlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from loanlens.sources.tables import read_tables
@@ -47,27 +47,24 @@ class FormulaJobResult:
     summary: DataFrame
     null_audit: DataFrame
     test_scores: DataFrame
-    model: RandomForestClassificationModel
-    predictors: dict[str, str]
+    model: Forest
     cleaned: dict[str, DataFrame]
     folder: str
 
 
-def fit_formula_forest(formula_table: DataFrame) -> tuple[DataFrame, RandomForestClassificationModel, dict[str, str]]:
-    """Encode the stored feature table, set missing numbers to 0, draw the
-    independent 75/25 split and fit the default forest. Returns the rows with
-    their ``split``, the model and the feature of each predictor column."""
-    wide, predictors = feat.formula_encode(formula_table)
-    filled = feat.fill_missing(wide, feat.FORMULA_NUMERIC)
-    rows = materialize(random_split(filled, KEYS, TEST_SHARE, SEED), "formula-rows")
-    model = train_forest(rows.where(F.col("split") == "train"), list(predictors), KEYS, preset="default", seed=SEED)
-    return rows, model, predictors
+def fit_formula_forest(formula_table: DataFrame) -> tuple[DataFrame, Forest]:
+    """Draw the independent 75/25 split of the stored feature table and fit the
+    default forest on its formula encoding, missing numbers being 0. Returns the
+    rows with their ``split`` and the forest."""
+    encoder = category_encoder(formula_table, feat.FORMULA_NUMERIC, feat.FORMULA_CATEGORICAL, drop_rarest=True)
+    rows = materialize(random_split(formula_table.withColumnRenamed("response", "label"), KEYS, TEST_SHARE, SEED), "formula-rows")
+    train = rows.where(F.col("split") == "train").drop("split")
+    return rows, grow_forest(train, encoder, KEYS, scratch_dir(formula_table.sparkSession, "forest"), seed=SEED, **PRESETS["default"])
 
 
-def formula_scores(rows: DataFrame, model: RandomForestClassificationModel, predictors: dict[str, str]) -> DataFrame:
+def formula_scores(rows: DataFrame, forest: Forest) -> DataFrame:
     """Held-out rows with their label, probability and predicted class."""
-    test = score(model, rows.where(F.col("split") == "test"), list(predictors))
-    return test.select(*KEYS, F.col("label").cast("int").alias("label"), "probability", "prediction")
+    return forest.score(rows.where(F.col("split") == "test")).select(*KEYS, F.col("label").cast("int").alias("label"), "probability", "prediction")
 
 
 def run_formula_job(spark: SparkSession, raw: dict[str, DataFrame]) -> FormulaJobResult:
@@ -81,8 +78,8 @@ def run_formula_job(spark: SparkSession, raw: dict[str, DataFrame]) -> FormulaJo
         stats = lookback.lookback_features(cleaned["loan"], cleaned["trans"])
         table = materialize(feat.feature_table_formula(feat.borrower_features(borrowers, stats)), "features")
         audit = store(profiling.null_audit(table), f"{folder}/null_audit")
-        rows, model, predictors = fit_formula_forest(table)
-        scores = store(formula_scores(rows, model, predictors), f"{folder}/test_scores")
+        rows, model = fit_formula_forest(table)
+        scores = store(formula_scores(rows, model), f"{folder}/test_scores")
         auc = metrics.roc_auc(scores.withColumnRenamed("probability", "score"))
         counts = rows.agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -90,7 +87,7 @@ def run_formula_job(spark: SparkSession, raw: dict[str, DataFrame]) -> FormulaJo
             F.count_if(F.col("split") == "test").alias("n_test"),
         )
         summary = profiling.combine_rows(counts, auc).select("n_rows", "n_train", "n_test", F.col("auc").alias("test_auc"))
-        return FormulaJobResult(store(summary, f"{folder}/summary"), audit, scores, model, predictors, cleaned, folder)
+        return FormulaJobResult(store(summary, f"{folder}/summary"), audit, scores, model, cleaned, folder)
 
 
 def run_formula_job_on_catalog(spark: SparkSession, database: str | None = None) -> FormulaJobResult:
@@ -122,15 +119,14 @@ class DummyJobResult:
     confusion: DataFrame
     roc: DataFrame
     top20: DataFrame
-    model: RandomForestClassificationModel
+    model: Forest
     cleaned: dict[str, DataFrame]
     folder: str
 
 
-def fit_dummy_forest(matrix: DataFrame, split_by_loan: bool = False) -> tuple[DataFrame, RandomForestClassificationModel]:
-    """Stratified 75/25 split of the training matrix, deep forest on the
-    training rows, and every row scored. Returns (scores, model) where scores
-    has keys, split, label (INT), probability and prediction.
+def fit_dummy_forest(matrix: DataFrame, split_by_loan: bool = False) -> tuple[DataFrame, Forest]:
+    """Stratified 75/25 split of the training matrix, and the deep forest for the
+    training rows. Returns the rows with their ``split`` and the forest.
 
     ``split_by_loan`` makes loans the units of the split, so the co-holders
     of one loan never sit on both sides."""
@@ -145,10 +141,12 @@ def fit_dummy_forest(matrix: DataFrame, split_by_loan: bool = False) -> tuple[Da
         # The split keeps every input column, so no join back on the keys is
         # needed (card_id is NULL for holders without a card).
         rows = stratified_split(matrix, "label", KEYS, TEST_SHARE, SEED)
-    model = train_forest(rows.where(F.col("split") == "train"), DUMMY_PREDICTORS, KEYS, preset="deep", seed=SEED)
-    scored = score(model, rows, DUMMY_PREDICTORS)
-    scores = scored.select(*KEYS, "split", F.col("label").cast("int").alias("label"), "probability", "prediction")
-    return scores, model
+    return rows, fitted_forest(rows.where(F.col("split") == "train"), DUMMY_PREDICTORS, KEYS, seed=SEED)
+
+
+def dummy_scores(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Every row with its split, label, probability and predicted class."""
+    return forest.score(rows).select(*KEYS, "split", F.col("label").cast("int").alias("label"), "probability", "prediction")
 
 
 def evaluation_report(scores: DataFrame) -> DataFrame:
@@ -196,10 +194,9 @@ def run_dummy_job(
         borrowers = joins.borrower_table(cleaned["account"], cleaned["disposition"], cleaned["loan"], cleaned["client"], cleaned["card"])
         stats = lookback.lookback_features(cleaned["loan"], cleaned["trans"])
         dummies = feat.feature_table_dummies(feat.borrower_features(borrowers, stats), card_as_of_loan=card_as_of_loan)
-        scores, model = fit_dummy_forest(feat.feature_matrix(dummies, missing=missing), split_by_loan=split_by_loan)
-        scores = store(scores, f"{folder}/scores")
+        rows, forest = fit_dummy_forest(feat.feature_matrix(dummies, missing=missing), split_by_loan=split_by_loan)
+        scores = store(dummy_scores(rows, forest), f"{folder}/scores")
         test = scores.where(F.col("split") == "test")
-        importance = _importance(spark, model, DUMMY_PREDICTORS)
         return DummyJobResult(
             report=store(evaluation_report(scores), f"{folder}/report"),
             shapes=shapes,
@@ -207,8 +204,8 @@ def run_dummy_job(
             scores=scores,
             confusion=store(metrics.confusion_matrix(test), f"{folder}/confusion_matrix"),
             roc=store(metrics.roc_curve(test.withColumnRenamed("probability", "score")), f"{folder}/roc_curve"),
-            top20=store(top_k(importance, "importance", 20, "feature"), f"{folder}/top_importances"),
-            model=model,
+            top20=store(top_k(forest.importances, "importance", 20, "feature"), f"{folder}/top_importances"),
+            model=forest,
             cleaned=cleaned,
             folder=folder,
         )
@@ -219,6 +216,11 @@ def notebook_credit_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_dummy_job(spark, read_tables(spark, base_dir, RAW_TABLES)).report
 
 
+def loan_day() -> Column:
+    """The loan date of a feature table, which counts seconds of whole UTC days."""
+    return F.date_from_unix_date((F.col("date_loan") / SECONDS_PER_DAY).cast("int"))
+
+
 def score_new_loans(spark: SparkSession, base_dir: str, since: str = "1998-01-01") -> DataFrame:
     """Scores of loans granted since a date, by a forest trained on earlier ones.
 
@@ -228,21 +230,21 @@ def score_new_loans(spark: SparkSession, base_dir: str, since: str = "1998-01-01
     probabilities."""
     with run_folder(spark, "new-loans") as folder:
         table = feature_table_dummies_as_of_loan(spark, base_dir)
-        rows = table.select(*KEYS, F.timestamp_seconds("date_loan").cast("date").alias("granted"), *[F.col(c).cast("double").alias(c) for c in DUMMY_PREDICTORS], F.col("response").cast("double").alias("label"))
+        rows = table.select(*KEYS, loan_day().alias("granted"), *[F.col(c).cast("double").alias(c) for c in DUMMY_PREDICTORS], F.col("response").cast("double").alias("label"))
         rows = materialize(feat.fill_missing(rows, DUMMY_PREDICTORS), "features")
         past = rows.where((F.col("granted") < F.lit(since).cast("date")) & F.col("label").isNotNull())
         new = rows.where(F.col("granted") >= F.lit(since).cast("date"))
         columns = [*KEYS, F.col("granted").alias("date_loan"), F.col("label").cast("int").alias("label")]
         if past.isEmpty():
             return new.select(*columns, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"))
-        train_forest(past, DUMMY_PREDICTORS, KEYS, preset="deep", seed=SEED).save(f"{folder}/forest")
-        model = RandomForestClassificationModel.load(f"{folder}/forest")
-        scored = score(model, new, DUMMY_PREDICTORS).select(*columns, "probability", "prediction")
+        grow_forest(past.select(*KEYS, *DUMMY_PREDICTORS, "label"), numeric_encoder(DUMMY_PREDICTORS), KEYS, f"{folder}/forest", seed=SEED)
+        forest = Forest(spark, f"{folder}/forest")
+        scored = forest.score(new).select(*columns, "probability", "prediction")
         scored = store(scored, f"{folder}/scores")
         known = scored.where(F.col("label").isNotNull())
         store(metrics.confusion_matrix(known), f"{folder}/confusion_matrix")
         store(metrics.roc_curve(known.withColumnRenamed("probability", "score")), f"{folder}/roc_curve")
-        store(top_k(_importance(spark, model, DUMMY_PREDICTORS), "importance", 20, "feature"), f"{folder}/top_importances")
+        store(top_k(forest.importances, "importance", 20, "feature"), f"{folder}/top_importances")
         return scored
 
 
@@ -256,7 +258,7 @@ def forest_cross_validation(spark: SparkSession, base_dir: str, folds: int = 3)
         matrix, found = materialize(matrix, "features"), []
         fit = lambda rows, trees, depth: train_forest(rows, DUMMY_PREDICTORS, KEYS, preset="deep", seed=SEED, numTrees=trees, maxDepth=depth)
         both = {r.fold: r.n for r in matrix.groupBy("fold").agg(F.count_distinct("label").alias("n")).collect()}
-        usable = [k for k in sorted(both) if both[k] == 2 and any(both[j] == 2 for j in both if j != k)]
+        usable = [k for k in sorted(both) if both[k] == 2 and len(both) > 1]
         for trees, depth in ((20, 5), (20, 30), (100, 5), (100, 30)):
             areas = []
             for k in usable:
@@ -264,33 +266,55 @@ def forest_cross_validation(spark: SparkSession, base_dir: str, folds: int = 3)
                 areas.append(metrics.roc_auc(scored.select("label", F.col("probability").alias("score"))).first().auc)
             found.append((trees, depth, sum(areas) / len(areas) if areas else None))
         order = sorted(found, key=lambda r: (r[2] is None, -(r[2] or 0), r[0], r[1]))
-        if usable:
+        if both:
             fit(matrix, *order[0][:2]).save(f"{folder}/forest")
         return spark.createDataFrame([(*row, n + 1) for n, row in enumerate(order)], "n_trees INT, max_depth INT, mean_auc DOUBLE, rank INT")
 
 
-def _deep_fit(spark: SparkSession, base_dir: str) -> tuple[DataFrame, RandomForestClassificationModel]:
+def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year of loans: AUC of the forest trained on all earlier years.
+
+    There is none for the first year, nor for one whose loans are all good or
+    all bad."""
+    table = feature_table_dummies_as_of_loan(spark, base_dir).where("response is not null and date_loan is not null")
+    rows = table.select(*KEYS, F.year(loan_day()).alias("year"), *[F.col(c).cast("double").alias(c) for c in DUMMY_PREDICTORS], F.col("response").cast("double").alias("label"))
+    rows, found, n_train = materialize(feat.fill_missing(rows, DUMMY_PREDICTORS), "features"), [], 0
+    for year, n_test, n_bad in rows.groupBy("year").agg(F.count(F.lit(1)), F.count_if(F.col("label") == 0)).orderBy("year").collect():
+        auc = None
+        if n_train and 0 < n_bad < n_test:
+            forest = fitted_forest(rows.where(F.col("year") < year), DUMMY_PREDICTORS, KEYS, seed=SEED)
+            scored = forest.score(rows.where(F.col("year") == year))
+            auc = metrics.roc_auc(scored.select("label", F.col("probability").alias("score"))).first().auc
+        found.append((year, n_train, n_test, n_bad, auc))
+        n_train += n_test
+    return spark.createDataFrame(found, "year INT, n_train BIGINT, n_test BIGINT, n_bad BIGINT, auc DOUBLE")
+
+
+# ------------------------------------------- reports on one stored deep forest
+
+
+def _deep_fit(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Forest]:
     return fit_dummy_forest(feature_matrix_filled(spark, base_dir))
 
 
 def forest_scores_deep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deep-forest scores of every training-matrix row, with its split."""
-    return _deep_fit(spark, base_dir)[0]
+    return dummy_scores(*_deep_fit(spark, base_dir))
 
 
 def forest_scores_deep_by_loan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same with co-holders of a loan on one side of the split."""
-    return fit_dummy_forest(feature_matrix_filled(spark, base_dir), split_by_loan=True)[0]
+    return dummy_scores(*fit_dummy_forest(feature_matrix_filled(spark, base_dir), split_by_loan=True))
 
 
 def forest_tree_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tree count, mean node count and mean depth of the deep forest."""
-    return forest_stats(spark, _deep_fit(spark, base_dir)[1])
+    return _deep_fit(spark, base_dir)[1].stats()
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impurity importance of each of the 34 predictors in the deep forest."""
-    return _importance(spark, _deep_fit(spark, base_dir)[1], DUMMY_PREDICTORS)
+    return _deep_fit(spark, base_dir)[1].importances
 
 
 def feature_importance_top20(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,13 +3,16 @@ tables don't fit together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.dates import compact_digits, date_from_digits
+from loanlens.functions.dates import SECONDS_PER_DAY, compact_digits, date_from_digits
 from loanlens.functions.text import strip_quotes
-from loanlens.operators.features import binary_label
+from loanlens.operators.features import DUMMY_PREDICTORS, binary_label
+from loanlens.operators.metrics import distribution_distance
+from loanlens.plans.features import feature_table_dummies_as_of_loan
 from loanlens.plans.tables import cleaned
+from loanlens.session import materialize
 from loanlens.sources.tables import read_table
 
 # Referring table, its key, the reference, and the table and column referred to.
@@ -69,3 +72,30 @@ def district_loan_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_loans", "n_good", "n_bad")]
     share = F.try_divide(F.col("n_bad").cast("double"), (F.col("n_good") + F.col("n_bad")).cast("double"))
     return joined.select(*districts.columns, *counts, share.alias("bad_share"), F.coalesce("total_amount", F.lit(0)).cast("decimal(28,2)").alias("total_amount"))
+
+
+def overdraft_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stretch of time in which an account stayed overdrawn.
+
+    A day closes with the balance of its last transaction, which holds until the
+    account's next day with transactions; a spell that still goes on has no end."""
+    trans = cleaned(spark, base_dir, "trans").select("trans_id", "account_id", F.col("date").alias("day"), "balance").where("account_id is not null and balance is not null")
+    # Days come first, so that a busy account's transactions spread over tasks.
+    days = trans.repartition("account_id", "day").groupBy("account_id", "day").agg(F.max_by("balance", "trans_id").alias("closing")).where("day is not null")
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    below = F.col("closing") < 0
+    marked = days.select("*", F.lead("day").over(by_day).alias("next_day"), (below & ~F.coalesce(F.lag(below).over(by_day), F.lit(False))).cast("int").alias("begins"))
+    spells = marked.select("*", F.sum("begins").over(by_day).alias("spell")).where(below).groupBy("account_id", "spell")
+    found = spells.agg(F.min("day").alias("start_date"), F.max_by("next_day", "day").alias("end_date"), F.min("closing").alias("lowest_balance"))
+    return found.select("account_id", "start_date", "end_date", F.datediff("end_date", "start_date").alias("n_days"), "lowest_balance")
+
+
+def predictor_drift(spark: SparkSession, base_dir: str, since: str = "1998-01-01") -> DataFrame:
+    """How far each predictor's values for loans granted since a date differ from
+    those of earlier loans: the shares without a value, and the largest distance
+    between the two cumulative distributions."""
+    table = feature_table_dummies_as_of_loan(spark, base_dir).where("date_loan is not null")
+    new = F.col("date_loan") >= F.unix_date(F.lit(since).cast("date")).cast("long") * SECONDS_PER_DAY
+    rows = table.select(new.cast("int").alias("new"), *[F.col(c).cast("double").alias(c) for c in DUMMY_PREDICTORS])
+    counts = rows.unpivot(["new"], DUMMY_PREDICTORS, "feature", "value").groupBy("feature", "value").agg(F.count_if(F.col("new") == 0).alias("old"), F.sum("new").alias("new"))
+    return distribution_distance(materialize(counts, "value-counts"))

@@ -58,9 +58,6 @@ def test_levels_of_any_text(spark):
     # Ranked: "P. O." twice, then "Owner" before "owner", which is last; type_disp has one level only.
     ones = {(r.loan_id, r.feature) for r in got if r.value == 1.0}
     assert len(got) == 5 * 3 and ones == {(0, "frequency_P. O."), (1, "frequency_P. O."), (2, "frequency_Owner")}
-    wide, names = features.formula_encode(df, ["amount"], ["frequency"])
-    assert names == {"amount": "amount", "frequency_0": "frequency_P. O.", "frequency_1": "frequency_Owner"}
-    assert [tuple(r)[4:6] for r in wide.orderBy("loan_id").collect()] == [(1.0, 0.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0), (0.0, 0.0)]
 
 
 def test_more_than_a_thousand_levels(spark):
