@@ -152,3 +152,12 @@ FROM bt
 """
 
 BORROWER_STAGES_SQL = _STAGES
+
+ALL_HOLDERS_JOIN_SQL = CLEANED_CTES + """,
+a AS (SELECT coalesce(x.account_id, d.account_id) AS account_id, x.district_id, x.frequency, x.date, d.disp_id, d.client_id, d.type FROM account_c x FULL JOIN disposition_c d ON x.account_id = d.account_id),
+b AS (SELECT a.*, l.loan_id, l.date AS date_loan, l.amount, l.duration, l.payments, l.status FROM a LEFT JOIN loan_c l ON a.account_id = l.account_id),
+c AS (SELECT b.* EXCLUDE (client_id), coalesce(b.client_id, k.client_id) AS client_id, k.birth_number, k.gender, k.district_id AS district_id_client FROM b FULL JOIN client_c k ON b.client_id = k.client_id)
+SELECT account_id, district_id AS district_id_bank, frequency, date AS date_acct, coalesce(c.disp_id, r.disp_id) AS disp_id, client_id, c.type AS type_disp, loan_id, date_loan,
+       amount, duration, payments, status, birth_number, district_id_client, gender, card_id, r.type AS type_card, issued AS date_card
+FROM c FULL JOIN card_c r ON c.disp_id = r.disp_id
+"""

@@ -10,6 +10,7 @@ from loanlens.functions.dates import SECONDS_PER_DAY, compact_digits, date_from_
 from loanlens.functions.text import strip_quotes
 from loanlens.operators.features import DUMMY_PREDICTORS, binary_label
 from loanlens.operators.metrics import distribution_distance
+from loanlens.plans.cleaning import CLEANED_CTES
 from loanlens.plans.features import feature_table_dummies_as_of_loan
 from loanlens.plans.tables import cleaned
 from loanlens.session import materialize
@@ -99,3 +100,22 @@ def predictor_drift(spark: SparkSession, base_dir: str, since: str = "1998-01-01
     rows = table.select(new.cast("int").alias("new"), *[F.col(c).cast("double").alias(c) for c in DUMMY_PREDICTORS])
     counts = rows.unpivot(["new"], DUMMY_PREDICTORS, "feature", "value").groupBy("feature", "value").agg(F.count_if(F.col("new") == 0).alias("old"), F.sum("new").alias("new"))
     return distribution_distance(materialize(counts, "value-counts"))
+
+
+OVERDRAFT_SPELLS_SQL = CLEANED_CTES + """,
+d AS (SELECT account_id, date, max_by(balance, trans_id) AS closing FROM trans_c WHERE account_id IS NOT NULL AND balance IS NOT NULL AND date IS NOT NULL GROUP BY account_id, date),
+m AS (SELECT *, lead(date) OVER w AS next_day, count(*) FILTER (WHERE closing >= 0) OVER (w ROWS UNBOUNDED PRECEDING) AS spell FROM d WINDOW w AS (PARTITION BY account_id ORDER BY date))
+SELECT account_id, min(date) AS start_date, CASE WHEN bool_and(next_day IS NOT NULL) THEN max(next_day) END AS end_date,
+       CASE WHEN bool_and(next_day IS NOT NULL) THEN CAST(max(next_day) - min(date) AS INTEGER) END AS n_days, min(closing) AS lowest_balance
+FROM m WHERE closing < 0 GROUP BY account_id, spell
+"""
+
+PREDICTOR_DRIFT_SQL = f"""
+WITH r AS (SELECT date_loan >= epoch(DATE '1998-01-01') AS new, * EXCLUDE (loan_id, disp_id, card_id, response) FROM features WHERE date_loan IS NOT NULL),
+v AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, new, CAST({c} AS DOUBLE) AS value FROM r" for c in DUMMY_PREDICTORS)}),
+c AS (SELECT feature, value, count(*) FILTER (WHERE new) OVER w AS n, count(*) FILTER (WHERE NOT new) OVER w AS o,
+      count(*) FILTER (WHERE new) OVER (PARTITION BY feature) AS all_n, count(*) FILTER (WHERE NOT new) OVER (PARTITION BY feature) AS all_o
+      FROM v WHERE value IS NOT NULL WINDOW w AS (PARTITION BY feature ORDER BY value)),
+m AS (SELECT feature, avg((value IS NULL)::INT) FILTER (WHERE NOT new) AS missing_old, avg((value IS NULL)::INT) FILTER (WHERE new) AS missing_new FROM v GROUP BY feature)
+SELECT m.*, (SELECT max(abs(n / nullif(all_n, 0) - o / nullif(all_o, 0))) FROM c WHERE c.feature = m.feature) AS drift FROM m
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.cleaning import clean_all
 from loanlens.plans.model import FORMULA_TABLES, typed
-from loanlens.session import run_folder, store
+from loanlens.session import materialize, run_folder, store
 from loanlens.sources.catalog import scan_catalog
 from loanlens.sources.schemas import RAW_SCHEMAS
+from loanlens.sources.text import scan_csv_with_rejects
 
 NUMBERS = {"loan": ("amount", "duration", "payments"), "payment_order": ("amount",), "trans": ("amount", "balance")}
 
@@ -34,3 +35,13 @@ def load_catalog(spark: SparkSession, database: str | None = None) -> tuple[Data
         rows = tables[name].agg(F.array(*found).alias("found")).select(F.inline("found"))
         profile = rows if profile is None else profile.unionByName(rows)
     return profile, tables
+
+
+def load_text(spark: SparkSession, path: str, schema: str, folder: str, sep: str = ",") -> DataFrame:
+    """Load delimited text files that may hold damaged records. Good rows go to the
+    table ``loaded`` in ``folder`` and the text of bad ones, with their file, to
+    ``rejected``. Returns both, as read."""
+    rows = materialize(scan_csv_with_rejects(spark, path, schema, sep), "text-load")
+    loaded = store(rows.where("rejected_line IS NULL"), f"{folder}/loaded")
+    rejected = store(rows.where("rejected_line IS NOT NULL").select("rejected_line", "source_file"), f"{folder}/rejected")
+    return loaded.unionByName(rejected, allowMissingColumns=True)

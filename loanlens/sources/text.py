@@ -8,8 +8,9 @@ string is written as ``""`` and a quote inside a value is doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The reader compares every field with ``nullValue``. The default (empty
 # text) would turn a quoted empty value into NULL, so reading uses a marker
@@ -23,10 +24,26 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
     """Read headed delimited text under ``schema`` without type inference.
 
     Leading and trailing blanks are kept. Headers must name the columns in
-    the order of the schema; a file with others is an error. Quoted values may
-    hold line breaks, for which each file is read by one task;
-    ``line_breaks=False`` lets several tasks share a file without such values.
+    the order of the schema; a file with others is an error, and so is a record
+    that does not fit. Quoted values may hold line breaks, for which each file is
+    read by one task; ``line_breaks=False`` lets several tasks share a file
+    without such values.
     """
+    return _reader(spark, schema, sep, line_breaks).option("mode", "FAILFAST").csv(path)
+
+
+def scan_csv_with_rejects(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", line_breaks: bool = True) -> DataFrame:
+    """Like :func:`scan_csv`, but records that do not fit the schema stop nothing:
+    their columns are NULL and ``rejected_line`` has their text. ``source_file``
+    names the file of each record."""
+    columns = spark.createDataFrame([], schema).schema
+    damaged = StructType([*columns.fields, StructField("rejected_line", StringType())])
+    rows = _reader(spark, damaged, sep, line_breaks).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "rejected_line").csv(path)
+    good = F.col("rejected_line").isNull()
+    return rows.select(*[F.when(good, F.col(c)).alias(c) for c in columns.names], "rejected_line", F.col("_metadata.file_path").alias("source_file"))
+
+
+def _reader(spark: SparkSession, schema: StructType | str, sep: str, line_breaks: bool) -> DataFrameReader:
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -39,8 +56,6 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", _NULL_MARKER)
         .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
     )
 
 

@@ -9,6 +9,7 @@
   while transactions stream in against a fixed loan table. Copies are removed
   per (loan, transaction) pair after the band join, so the dedup state holds
   only pairs inside some loan's window.
+* :func:`profile_stream` counts missing values and codes, delivery by delivery.
 
 Keyed results are written as an update log: every micro-batch writes the rows
 it changed into its own ``batch_id=<n>`` folder, overwriting that folder if the
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlens.operators.cleaning import clean_trans
 from loanlens.operators.lookback import DAYS_PER_MONTH, MONTHS, loan_anchors, trans_events, window_aggregates
 from loanlens.operators.joins import lookback_pairs
+from loanlens.operators.profiling import PROFILE, value_profile
 from loanlens.sources.schemas import RAW_SCHEMAS
 
 
@@ -239,3 +241,29 @@ def read_lookback(spark: SparkSession, loan: DataFrame, sink: str, months: Seque
     cols = [f"{s}{m}" for m in sorted(months) for s in ("min", "max", "mean")]
     latest = read_update_log(spark, sink, "loan_id", "loan_id BIGINT, " + ", ".join(f"{c} DOUBLE" for c in cols))
     return anchors.join(latest, "loan_id", "left").select("loan_id", "account_id", *cols)
+
+
+# -------------------------------------------------------------- profile
+
+CODED = ("type", "operation", "k_symbol", "bank")
+
+
+def profile_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Count missing values and codes of the transactions that arrived since the
+    last run. Each batch of files keeps its own counts, which a repeated batch
+    replaces, so a delivery is read and counted once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        value_profile(batch, CODED).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+
+    rows = read_trans_stream(spark, source, max_files_per_trigger)
+    return _run(spark, rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+
+
+def read_profile(spark: SparkSession, sink: str) -> DataFrame:
+    """Counts over all deliveries, with a zero for columns without NULL."""
+    columns = [c.split(" ")[0] for c in RAW_SCHEMAS["trans"].split(", ")]
+    found = spark.createDataFrame([(c, None, 0) for c in columns], PROFILE)
+    if _exists(spark, sink):
+        found = found.unionByName(spark.read.parquet(sink).drop("batch_id"))
+    return found.groupBy("column_name", "value").agg(F.sum("n").alias("n"))

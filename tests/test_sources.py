@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.sources.catalog import CATALOG_TABLES, scan_catalog
 from loanlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from loanlens.sources.tables import read_table
-from loanlens.sources.text import scan_csv, write_csv
+from loanlens.sources.text import scan_csv, scan_csv_with_rejects, write_csv
 
 
 def _rows(df):
@@ -48,3 +48,17 @@ def test_catalog_names_map_to_logical_names(spark, base):
     got = scan_catalog(spark, "trans")
     assert got.columns == trans.columns
     assert _rows(got) == _rows(trans)
+
+
+def test_damaged_records_stop_nothing(spark):
+    """The records are made up; two do not fit the types, two have the wrong number of fields."""
+    folder = tempfile.mkdtemp(prefix="damaged-")
+    good = ['1;"a;b";1.50', '2;"two\nlines ""quoted""";', '3;"";2.00', "4; blank ;-1.00"]
+    lines = ["k;name;amount", good[0], "5;cut", good[1], "x;no number;1.00", good[2], "6;too;1.00;many", good[3], "7;text;12x"]
+    with open(f"{folder}/part.csv", "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    got = scan_csv_with_rejects(spark, folder, "k long, name string, amount decimal(18,2)", sep=";").collect()
+    assert [(r.k, r.name) for r in got if r.rejected_line is None] == [(1, "a;b"), (2, 'two\nlines "quoted"'), (3, ""), (4, " blank ")]
+    bad = [r for r in got if r.rejected_line is not None]
+    assert [r.rejected_line for r in bad] == ["5;cut", "x;no number;1.00", "6;too;1.00;many", "7;text;12x"]
+    assert all(r[:3] == (None, None, None) and r.source_file.endswith("part.csv") for r in bad)
