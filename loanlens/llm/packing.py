@@ -100,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, max_tokens: int = 2048, end_
     return texts(docs, id_col, text_col).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], weights: tuple[float, float, float] = (1, 0, 0), rule: str = "norm") -> tuple[np.ndarray, np.ndarray]:
+def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], weights: tuple[float, float, float] = (1, 1, 1), rule: str = "norm") -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of each item. ``capacity`` limits tokens, documents and
     attention cost of a bin. Of the bins with room in every respect, rule
     ``norm`` takes the one with the smallest weighted norm of what is left
@@ -130,10 +130,11 @@ def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], weights: tuple
     return bins, offsets
 
 
-def pack(pieces: DataFrame, max_tokens: int = 2048, max_pieces: int | None = None, max_attention: int | None = None, group_rows: int = 20_000) -> DataFrame:
+def pack(pieces: DataFrame, max_tokens: int = 2048, max_pieces: int | None = None, max_attention: int | None = None, group_rows: int = 20_000, weights: tuple[float, float, float] = (1, 1, 1), rule: str = "norm") -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to
     ``max_tokens``. Without other limits, documents and attention cost are
-    bounded by the tokens alone.
+    bounded by the tokens alone, but still count in the choice of a sequence by
+    their ``weights`` and the ``rule`` (see :func:`best_fit`).
 
     The rows are dealt at random into groups of about ``group_rows``, packed
     side by side; each leaves a few sequences at most that could be fuller.
@@ -145,7 +146,7 @@ def pack(pieces: DataFrame, max_tokens: int = 2048, max_pieces: int | None = Non
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values([c for c in rows.columns if c != "packing_group"], ignore_index=True)
-        bins, offsets = best_fit(rows["length"].to_numpy(np.int64), capacity)
+        bins, offsets = best_fit(rows["length"].to_numpy(np.int64), capacity, weights, rule)
         return rows.drop(columns="packing_group").assign(sequence_id=(rows["packing_group"].to_numpy(np.int64) << 32) + bins, offset=offsets)
 
     dealt = stored.withColumn("packing_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))

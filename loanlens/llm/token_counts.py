@@ -9,7 +9,7 @@ place where a token budget runs out are look-ups; no text is encoded.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -32,24 +32,21 @@ class Counter:
         self.split = regex.compile(SPLIT)
         self.of_piece = RecentCache(lambda piece: prefix_table(self.vocabulary, piece.encode())[0][-1])
 
-    def count(self, text: str, budget: int) -> tuple[int, int]:
-        """Tokens of the text, and UTF-8 bytes that its first ``budget`` tokens cover."""
-        total = covered = 0
+    def count(self, text: str, budgets: Sequence[int]) -> tuple[int, list[int]]:
+        """Tokens of the text, and for each budget the UTF-8 bytes that so many
+        first tokens cover. The counts up to each piece answer them all."""
+        pieces, counts = [], []
         for k, part in enumerate(self.special.split(text)):
-            pieces = [part] if k % 2 else self.split.findall(part)
-            if not pieces:
-                continue
-            counts = np.ones(1, int) if k % 2 else np.fromiter(map(self.of_piece.__getitem__, pieces), int, len(pieces))
-            ends = total + np.cumsum(counts)
-            if ends[-1] <= budget:
-                covered += len(part.encode())
-            elif total <= budget:
-                whole = int(np.searchsorted(ends, budget, "right"))
-                covered += len("".join(pieces[:whole]).encode())
-                left = budget - (int(ends[whole - 1]) if whole else total)
-                covered += self.bytes_of(pieces[whole], left) if left else 0
-            total = int(ends[-1])
-        return total, covered
+            found = [part] if k % 2 else self.split.findall(part)
+            pieces += found
+            counts += [1] if k % 2 else map(self.of_piece.__getitem__, found)
+        ends = np.cumsum(np.array([0, *counts]))
+        return int(ends[-1]), [len(text.encode()) if ends[-1] <= budget else self.covered(pieces, ends, budget) for budget in budgets]
+
+    def covered(self, pieces: list[str], ends: np.ndarray, budget: int) -> int:
+        whole = int(np.searchsorted(ends, budget, "right")) - 1
+        left = budget - int(ends[whole])
+        return len("".join(pieces[:whole]).encode()) + (self.bytes_of(pieces[whole], left) if left else 0)
 
     def bytes_of(self, piece: str, tokens: int) -> int:
         """Bytes that the first ``tokens`` tokens of a piece cover: walk back
@@ -67,23 +64,26 @@ def counter(tokenizer: bytes) -> Counter:
     return Counter(tokenizer)
 
 
-def token_counts(docs: DataFrame, tokenizer: bytes, limit: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer: bytes, limit: int = 1024, budgets: Sequence[int] = (), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Size of every text in bytes and tokens, and where ``limit`` tokens end.
 
     One row per input row: ``doc_id``, ``n_bytes``, ``n_tokens``,
     ``over_limit`` and ``limit_bytes`` (bytes that the first ``limit`` tokens
-    cover). Null and empty texts have no bytes and no tokens; repeated rows
+    cover). With ``budgets``, ``budget_bytes`` answers the same for each of them
+    from the same pass. Null and empty texts have no bytes and no tokens; repeated rows
     give repeated rows; an empty table gives an empty one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = counter(tokenizer)
         for batch in batches:
-            rows = [(len(t.encode()), *of.count(t, limit)) for t in (x.as_py() for x in batch["text"])]
-            size, tokens, covered = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(size, pa.int64()), pa.array(tokens, pa.int64()), pa.array([n > limit for n in tokens], pa.bool_()), pa.array(covered, pa.int64())],
-                ["doc_id", "n_bytes", "n_tokens", "over_limit", "limit_bytes"],
-            )
-
-    return texts(docs, id_col, text_col).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, limit_bytes long")
+            sizes = [len(t.as_py().encode()) for t in batch["text"]]
+            found = [of.count(t.as_py(), (limit, *budgets)) for t in batch["text"]]
+            tokens, covered = [n for n, _ in found], [c for _, c in found]
+            columns = {"doc_id": batch["doc_id"], "n_bytes": pa.array(sizes, pa.int64()), "n_tokens": pa.array(tokens, pa.int64()), "over_limit": pa.array([n > limit for n in tokens], pa.bool_()), "limit_bytes": pa.array([c[0] for c in covered], pa.int64())}
+            if budgets:
+                columns["budget_bytes"] = pa.array([c[1:] for c in covered], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict(columns)
+
+    kinds = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, limit_bytes long" + (", budget_bytes array<long>" if budgets else "")
+    return texts(docs, id_col, text_col).mapInArrow(count, kinds)

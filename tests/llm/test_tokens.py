@@ -41,12 +41,12 @@ def test_tree_encoding_equals_library(codec, reference, text):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.text(alphabet=st.sampled_from("aehinorst  \n'-0é漢😀"), max_size=60), st.integers(0, 20))
-def test_prefix_counts_equal_library(text, budget):
+@given(st.text(alphabet=st.sampled_from("aehinorst  \n'-0é漢😀"), max_size=60), st.lists(st.integers(0, 20), min_size=3, max_size=3))
+def test_prefix_counts_equal_library(text, budgets):
     counter, tokenizer = token_counts.counter(tokenizer_file(BYTES)), library(BYTES)
     ids = tokenizer.encode(text, add_special_tokens=False).ids
     spelled = {i: t for t, i in counter.vocabulary.ids.items()}
-    assert counter.count(text, budget) == (len(ids), sum(len(spelled[i]) for i in ids[:budget]))
+    assert counter.count(text, budgets) == (len(ids), [sum(len(spelled[i]) for i in ids[:budget]) for budget in budgets])
 
 
 def test_encoding_of_odd_rows(odd_docs, odd_texts, reference):
@@ -65,6 +65,13 @@ def test_token_counts_of_odd_rows(odd_docs, odd_texts):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_one_pass_answers_several_budgets(odd_docs):
+    several = token_counts.token_counts(odd_docs, tokenizer_file(BYTES), budgets=[10, 100, 1000]).select("doc_id", "budget_bytes").collect()
+    alone = [token_counts.token_counts(odd_docs, tokenizer_file(BYTES), limit=n).select("doc_id", "limit_bytes").collect() for n in (10, 100, 1000)]
+    assert [tuple(r) for r in several] == [(r[0].doc_id, [x.limit_bytes for x in r]) for r in zip(*alone, strict=True)]
+    assert token_counts.token_counts(odd_docs.limit(0), tokenizer_file(BYTES), budgets=[5]).count() == 0
+
+
 def test_pieces_are_the_librarys_ids(odd_docs, odd_texts):
     tokenizer = library(WORDS)
     rows = packing.token_pieces(odd_docs, tokenizer_file(WORDS), max_tokens=64).collect()
@@ -99,3 +106,9 @@ def test_bins_keep_every_capacity(rule):
         assert held.sum() <= 100 and len(held) <= 4 and (held**2).sum() <= 4000
         order = np.argsort(offsets[bins == b])
         assert (offsets[bins == b][order] == np.cumsum(held[order]) - held[order]).all()
+
+
+def test_document_count_takes_part_in_the_choice():
+    lengths = np.array([69, 36, 33, 13])  # two sequences with 31 tokens left each, one holding a document more
+    tokens, documents = (packing.best_fit(lengths, (100, 4, 100**2), w)[0].tolist() for w in ((1, 0, 0), (1, 9, 0)))
+    assert (tokens, documents) == ([0, 1, 1, 0], [0, 1, 1, 1])
