@@ -51,12 +51,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 class RecentCache(dict):
-    """A bounded memo of ``compute``: when ``limit`` keys are held, they become
-    the old generation, from which keys in use come back at their next use."""
+    """A bounded memo of ``compute``: when ``limit`` keys are held, or keys of
+    ``max_size`` characters or bytes together, they become the old generation, from
+    which keys in use come back at their next use. Values are as long as their keys
+    or shorter by a fixed factor, so memory is bounded with the keys."""
 
-    def __init__(self, compute, limit: int = 300_000):
+    def __init__(self, compute, limit: int = 300_000, max_size: int = 16 << 20):
         super().__init__()
-        self.compute, self.limit, self.old = compute, limit, {}
+        self.compute, self.limit, self.max_size, self.old, self.size = compute, limit, max_size, {}, 0
 
     def __missing__(self, key):
         value = self.old.get(key)
@@ -66,7 +68,11 @@ class RecentCache(dict):
         return value
 
     def put(self, key, value) -> None:
-        if len(self) >= self.limit:
-            self.old = dict(self)
+        size = len(key)
+        if 16 * size > self.max_size:  # would push out much else and hardly comes again
+            return
+        if len(self) >= self.limit or self.size + size > self.max_size:
+            self.old, self.size = dict(self), 0
             self.clear()
         self[key] = value
+        self.size += size

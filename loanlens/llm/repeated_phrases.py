@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import RecentCache, bucketed, texts
+from loanlens.llm.common import WHITE, RecentCache, bucketed, texts
 from loanlens.session import materialize
 
 PHRASE = 16  # words
@@ -188,7 +188,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     shared = windows.select("bundle", "window", "last", F.min("first").over(Window.partitionBy("window", "check")).alias("first"))
     shared = shared.where("first < last").select("bundle", "window", "first")
 
-    def remove(one: pa.Table, earlier: pa.Table) -> pa.Table:
+    def mark(one: pa.Table, earlier: pa.Table) -> pa.Table:
+        """How many words each document of a bundle has, and which of them go if any do."""
         row = one.to_pylist()[0]
         b = Bundle(row)
         taken = np.zeros(len(b.doc) + 1, np.int64)
@@ -201,10 +202,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
             at = np.flatnonzero((keys[place] == own) & b.inside(window) & (first[place] < b.ids[b.doc[: len(own)]]))
             taken[at] += 1
             taken[at + window] -= 1
-        stays = np.cumsum(taken)[:-1] == 0
-        left = np.split(stays, b.ends[:-1]) if len(b.ends) else []
-        kept = [b" ".join(words if s.all() else [w for w, k in zip(words, s.tolist(), strict=True) if k]).decode() for words, s in zip(b.words, left, strict=True)]
-        columns = (row["doc_ids"], b.sizes, b.sizes - np.array([int(s.sum()) for s in left], np.int64), kept)
-        return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)], ["doc_id", "n_words", "n_removed", "kept"])
-
-    return here.cogroup(materialize(shared, "windows").groupBy("bundle")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
+        goes = np.split(np.cumsum(taken)[:-1] > 0, b.ends[:-1])
+        found = [{"n_words": n, "goes": g.tolist() if g.any() else None} for n, g in zip(b.sizes.tolist(), goes, strict=True)]
+        kinds = pa.struct({"n_words": pa.int64(), "goes": pa.list_(pa.bool_())})
+        return pa.table([pa.array([row["bundle"]], pa.int64()), pa.array([found], pa.list_(kinds))], ["bundle", "found"])
+
+    marked = here.cogroup(materialize(shared, "windows").groupBy("bundle")).applyInArrow(mark, "bundle long, found array<struct<n_words: long, goes: array<boolean>>>")
+    rows = bundles.join(marked, "bundle").select(F.explode(F.arrays_zip("doc_ids", "texts", "found")).alias("d")).select("d.doc_ids", "d.texts", "d.found.*")
+    words = F.array_remove(F.split("texts", WHITE), "")
+    stay = F.when(F.col("goes").isNull(), words).otherwise(F.filter(words, lambda word, i: ~F.get("goes", i)))
+    n_removed = F.coalesce(F.size(F.filter("goes", lambda g: g)), F.lit(0)).cast("long")
+    return rows.select(F.col("doc_ids").alias("doc_id"), "n_words", n_removed.alias("n_removed"), F.array_join(stay, " ").alias("kept"))
