@@ -1,8 +1,8 @@
 """Toxicity of whole texts, by a recurrent network over words and characters.
 
-A word is read as how much more often it occurs in toxic than in clean
-documents, and the same for the character sequences in it, which also covers
-words never seen before. The network scores overlapping windows of words; the
+The network reads learned vectors of a word and of its character sequences, and
+how much more often both occur in toxic than in clean documents. Characters also
+cover words never seen before. Overlapping windows of words are scored; the
 highest one decides about the text.
 """
 
@@ -18,13 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import RecentCache
-from loanlens.llm.recurrent import Network, sigmoid
+from loanlens.llm.recurrent import Network, Words, sigmoid
 
 WINDOW, STEP = 64, 32
 GRAMS = (4, 5, 6)
 WEAK = 0.5  # evidence of character sequences below this is taken for none
-LEVELS = 12  # of each of the three features of a word
+GRAM_VECTORS = 4096  # shared by the character sequences of the network
 EDGES = string.punctuation + "¡¿«»“”„…"
 
 
@@ -53,6 +52,14 @@ def document_counts(docs: Iterable[set[str]]) -> tuple[Counter, int]:
     return found, n
 
 
+def windows(codes: list[int]) -> np.ndarray:
+    """Overlapping stretches of one text, the last filled up with padding."""
+    n = 1 + max(0, -(-(len(codes) - WINDOW) // STEP))
+    padded = np.zeros((n - 1) * STEP + WINDOW, np.int32)
+    padded[: len(codes)] = codes
+    return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STEP]
+
+
 class Model:
     """Fitted on texts and labels (1: toxic), half of which give the evidence of
     words and the other half the network. ``shares``: how common each label is
@@ -63,44 +70,51 @@ class Model:
         for label in (0, 1):
             half[np.flatnonzero(labels == label)[::2]] = True
         words = lambda label: ({core(w) for w in t.split()} for t, h, y in zip(docs, half, labels, strict=True) if h and y == label)
-        self.of_word = evidence(words(1), words(0))
+        found = evidence(words(1), words(0))
+        self.number = {w: i for i, w in enumerate(sorted(found), 1)}  # 0: any other word
+        self.of_word = np.array([0.0, *(found[w] for w in self.number)], np.float32)
         found = evidence(*((set().union(*map(grams, w)) for w in words(label)) for label in (1, 0)))
         self.of_gram = {g: x for g, x in found.items() if abs(x) >= WEAK}
-        self.codes = RecentCache(self.code)
-        grid = np.stack(np.meshgrid(*[np.linspace(-1, 1, LEVELS)] * 3, indexing="ij"), -1).reshape(-1, 3)
-        self.network = Network(np.concatenate([np.zeros((1, 3)), grid]))
+        self.network = Network(3, len(self.of_word), GRAM_VECTORS)
         self.slope, self.offset = 0.0, math.log((shares[1] + 1e-3) / (shares[0] + 1e-3))
         if 0 < labels[~half].sum() < (~half).sum():
-            self.fit([self.windows(t) for t, h in zip(docs, half, strict=True) if not h], labels[~half], shares)
-            self.codes.clear()
-
-    def code(self, word: str) -> int:
-        """The features of a word, in steps, as one number above zero."""
-        word = core(word)
-        found = [self.of_gram.get(g, 0.0) for g in grams(word)] or [0.0]
-        level = lambda x: min(LEVELS - 1, max(0, round((x + 2) / 7 * (LEVELS - 1))))
-        return 1 + (level(self.of_word.get(word, 0.0)) * LEVELS + level(max(found))) * LEVELS + level(sum(found) / len(found))
-
-    def windows(self, text: str) -> np.ndarray:
-        words = text.split()
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int16, len(words))
-        n = 1 + max(0, -(-(len(words) - WINDOW) // STEP))
-        padded = np.concatenate([codes, np.zeros((n - 1) * STEP + WINDOW - len(words), np.int16)])
-        return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STEP]
-
-    def fit(self, docs: list[np.ndarray], labels: np.ndarray, shares: tuple[float, float], rounds: int = 5) -> None:
+            self.fit(*self.read([t for t, h in zip(docs, half, strict=True) if not h]), labels[~half], shares)
+
+    def read(self, texts: list[str]) -> tuple[Words, list[np.ndarray]]:
+        """All distinct words, and the windows of each text in codes for them."""
+        codes: dict[str, int] = {}
+        docs = [windows([codes.setdefault(w, len(codes) + 1) for w in text.split()]) for text in texts]
+        return self.describe(codes), docs
+
+    def describe(self, words: Iterable[str]) -> Words:
+        cores = ["", *map(core, words)]
+        own = np.fromiter((self.number.get(w, 0) for w in cores), np.int64, len(cores))
+        known = np.zeros((len(cores), 3), np.float32)
+        for i, word in enumerate(cores):
+            found = [self.of_gram.get(g, 0.0) for g in grams(word)] or [0.0]
+            known[i, 1:] = max(found), sum(found) / len(found)
+        known[:, 0] = self.of_word[own]
+        n = np.fromiter(map(len, cores), np.int64, len(cores)) + 1
+        chars = np.frombuffer("".join(f"^{w}$$" for w in cores).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+        threes = (chars[:-2] * np.uint64(0x9E3779B1) + chars[1:-1] * np.uint64(0x85EBCA77) + chars[2:] * np.uint64(0xC2B2AE3D)) >> np.uint64(7)
+        inside = np.ones(len(threes) + 2, bool)
+        ends = np.cumsum(n + 2)
+        inside[ends - 1] = inside[ends - 2] = False
+        return Words(np.clip((known + 2) / 3.5 - 1, -1, 1), own, (threes[inside[:-2]] % np.uint64(GRAM_VECTORS)).astype(np.int64), n)
+
+    def fit(self, words: Words, docs: list[np.ndarray], labels: np.ndarray, shares: tuple[float, float], rounds: int = 5) -> None:
         """Learn from the highest-scored window of each document, found anew in
         each round; then fit the probability to the shares of the labels."""
         importance = np.where(labels == 1, shares[1] / labels.mean(), shares[0] / (1 - labels.mean())).astype(np.float32)
-        features = self.network.features.sum(1)
+        features = np.where(np.arange(len(words.own)) > 0, words.known.sum(1), 0)
         best = np.stack([w[np.argmax(np.maximum(features[w], 0).sum(1))] for w in docs])
         start = np.stack([w[0] for w, y in zip(docs, labels, strict=True) if y == 0])
         start[np.arange(WINDOW) >= (np.arange(len(start)) % (WINDOW // 2))[:, None]] = 0  # so short and empty texts are known
         known = np.concatenate([labels, np.zeros(len(start))]).astype(np.float32)
         balanced = np.where(known == 1, 0.5 / known.mean(), 0.5 / (1 - known.mean())).astype(np.float32)
         for _ in range(rounds):
-            self.network.fit(np.concatenate([best, start]), known, balanced, max(4, 3000 // len(docs)))
-            scores, owner = self.scored(docs)
+            self.network.fit(words, np.concatenate([best, start]), known, balanced, max(4, 3000 // len(docs)))
+            scores, owner = self.scored(words, docs)
             top = np.lexsort((-scores, owner))[np.searchsorted(owner, np.arange(len(docs)))]
             best, highest = np.concatenate(docs)[top], scores[top]
         self.slope, self.offset = 1.0, 0.0
@@ -108,16 +122,16 @@ class Model:
             error = importance * (sigmoid(self.slope * highest + self.offset) - labels)
             self.slope, self.offset = self.slope - 0.1 * float((error * highest).mean() + 0.001 * self.slope), self.offset - 0.3 * float(error.mean())
 
-    def scored(self, docs: list[np.ndarray], batch: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+    def scored(self, words: Words, docs: list[np.ndarray], batch: int = 4096) -> tuple[np.ndarray, np.ndarray]:
         """The logit of every window, and the number of the document it is in."""
-        every = np.concatenate(docs)
-        scores = [self.network.logits(every[at : at + batch]) for at in range(0, len(every), batch)]
+        every, features = np.concatenate(docs), self.network.features(words)
+        scores = [self.network.logits(features, every[at : at + batch]) for at in range(0, len(every), batch)]
         return np.concatenate(scores), np.repeat(np.arange(len(docs)), [len(w) for w in docs])
 
     def score(self, texts: list[str]) -> np.ndarray:
         if not texts:
             return np.zeros(0)
-        scores, owner = self.scored([self.windows(t) for t in texts])
+        scores, owner = self.scored(*self.read(texts))
         highest = np.maximum.reduceat(scores, np.searchsorted(owner, np.arange(len(texts))))
         return sigmoid(self.slope * highest.astype(float) + self.offset)
 
