@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import WHITE, texts
-from loanlens.llm.repeated_phrases import rolling, word_hash
+from loanlens.llm.repeated_phrases import rolling
+from loanlens.llm.words import Words
 
 RUN = pa.struct([(c, pa.int64()) for c in ("start", "length", "period")])
 PART_BYTES = 8 << 20  # of text that is searched together
@@ -142,12 +143,10 @@ def periodic_runs(docs: DataFrame, min_words: int = 6, repeats: int = 4, id_col:
             yield pa.concat_arrays(parts)
 
     def of_part(part: pa.Array) -> pa.Array:
-        words = [text.split() for text in part.cast(pa.binary()).to_pylist()]  # bytes are cut at ASCII white space only
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        hashes = np.fromiter((word_hash[w] for of_text in words for w in of_text), np.uint64, int(sizes.sum()))
-        runs = find_runs(hashes, sizes, min_words, repeats)
+        words = Words(part.cast(pa.binary()).to_pylist())
+        runs = find_runs(words.hashes(), words.sizes, min_words, repeats)
         named = [[dict(zip(("start", "length", "period"), r, strict=True)) for r in of_text] for of_text in runs]
-        repeated = [repeats_of(n, r) if r else None for n, r in zip(sizes.tolist(), runs, strict=True)]
+        repeated = [repeats_of(n, r) if r else None for n, r in zip(words.sizes.tolist(), runs, strict=True)]
         return pa.StructArray.from_arrays([pa.array(named, pa.list_(RUN)), pa.array(repeated, pa.list_(pa.bool_()))], ["runs", "repeated"])
 
     found = texts(docs, id_col, text_col).select("doc_id", "text", scan("text").alias("found"))

@@ -17,12 +17,13 @@ from itertools import count
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import WHITE, RecentCache, bucketed, texts
+from loanlens.llm.common import WHITE, bucketed, texts
+from loanlens.llm.words import Words
 from loanlens.session import materialize
 
 PHRASE = 16  # words
@@ -57,36 +58,20 @@ def lowest(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (size - span)], values[size - span :]) if size > span else values
 
 
-word_hash = RecentCache(xxhash.xxh64_intdigest)
-
-
-class Bundle:
+class Bundle(Words):
     """Some documents as one sequence of words, in which each knows its end."""
 
     def __init__(self, row: dict):
+        super().__init__([text.encode() for text in row["texts"]])
         self.ids = np.array([LAST if i is None else i for i in row["doc_ids"]], np.int64)
-        self.words = [text.encode().split() for text in row["texts"]]  # bytes are cut at ASCII white space only
-        self.sizes = np.array(list(map(len, self.words)), np.int64)
         self.ends = np.cumsum(self.sizes)
         self.doc = np.repeat(np.arange(len(self.ids)), self.sizes)
 
-    def hashes(self) -> np.ndarray:
-        return np.fromiter((word_hash[w] for words in self.words for w in words), np.uint64, len(self.doc))
-
     def inside(self, size: int) -> np.ndarray:
         """Whether the ``size`` words from each place on are in one document."""
         n = max(0, len(self.doc) - size + 1)
         return self.doc[:n] == self.doc[size - 1 :][:n]
 
-    def phrase(self, at: int) -> str:
-        doc = self.doc[at]
-        start = at - (self.ends[doc] - self.sizes[doc])
-        return spell(self.words[doc][start : start + PHRASE])
-
-
-def spell(words: list[bytes]) -> str:
-    return f" {b' '.join(words).decode()} "
-
 
 def by_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the entry with the smallest and with the largest id of each key."""
@@ -136,7 +121,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
                 b = Bundle(row)
                 hashes = rolling(b.hashes(), PHRASE)
                 chosen = np.unique(lowest(hashes, window - PHRASE + 1)[b.inside(window)]) if len(b.doc) >= window else hashes[:0]
-                at = np.flatnonzero(np.isin(hashes, chosen) & b.inside(PHRASE))
+                at = np.flatnonzero(pc.is_in(pa.array(hashes), pa.array(chosen)).to_numpy(zero_copy_only=False) & b.inside(PHRASE))
                 first, last = by_key(hashes[at], b.ids[b.doc[at]])
                 columns = (np.full(len(first), row["bundle"]), hashes[at[first]].view(np.int64), b.ids[b.doc[at[first]]], b.ids[b.doc[at[last]]], at[first])
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["bundle", "phrase", "first", "last", "at"])
@@ -152,7 +137,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
         if not len(one) or not len(wanted):
             return kinds.empty_table()
         b = Bundle(one.to_pylist()[0])
-        return pa.table([wanted["phrase"], pa.array(map(b.phrase, wanted["at"].to_pylist()), pa.string())], schema=kinds)
+        return pa.table([wanted["phrase"], pa.array((b.spell(at, at + PHRASE) for at in wanted["at"].to_pylist()), pa.string())], schema=kinds)
 
     here = bundles.groupBy("bundle")
     spelled = here.cogroup(repeated.where("source").select("bundle", "phrase", "at").groupBy("bundle")).applyInArrow(spell_out, "phrase long, words string")
@@ -168,9 +153,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
             automaton.add_word(words)
         automaton.make_automaton()
         near = np.zeros(len(b.doc) + 1, np.int64)  # +1 where windows with a phrase begin, -1 after them
-        for words, start in zip(b.words, (b.ends - b.sizes).tolist(), strict=True):
-            if len(words) >= window:
-                text = spell(words)
+        for start, end in zip((b.ends - b.sizes).tolist(), b.ends.tolist(), strict=True):
+            if end - start >= window:
+                text = b.spell(start, end)
                 ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
                 if len(ends):
                     blanks = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == 32)
@@ -202,10 +187,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
             at = np.flatnonzero((keys[place] == own) & b.inside(window) & (first[place] < b.ids[b.doc[: len(own)]]))
             taken[at] += 1
             taken[at + window] -= 1
-        goes = np.split(np.cumsum(taken)[:-1] > 0, b.ends[:-1])
-        found = [{"n_words": n, "goes": g.tolist() if g.any() else None} for n, g in zip(b.sizes.tolist(), goes, strict=True)]
-        kinds = pa.struct({"n_words": pa.int64(), "goes": pa.list_(pa.bool_())})
-        return pa.table([pa.array([row["bundle"]], pa.int64()), pa.array([found], pa.list_(kinds))], ["bundle", "found"])
+        gone = np.cumsum(taken)[:-1] > 0
+        total = np.append(0, np.cumsum(gone))
+        bounds = np.append(0, b.ends)
+        goes = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(gone), mask=pa.array(np.diff(total[bounds]) == 0))
+        found = pa.StructArray.from_arrays([pa.array(b.sizes, pa.int64()), goes], ["n_words", "goes"])
+        return pa.table([pa.array([row["bundle"]], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)], ["bundle", "found"])
 
     marked = here.cogroup(materialize(shared, "windows").groupBy("bundle")).applyInArrow(mark, "bundle long, found array<struct<n_words: long, goes: array<boolean>>>")
     rows = bundles.join(marked, "bundle").select(F.explode(F.arrays_zip("doc_ids", "texts", "found")).alias("d")).select("d.doc_ids", "d.texts", "d.found.*")
