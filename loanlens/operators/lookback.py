@@ -2,8 +2,8 @@
 
 Window M covers the transactions dated 0 to ``30 * M`` days before the loan
 date, both ends included, so window M contains window M - 1. Transactions are
-scanned once and reduced to totals of each account and day, which can be merged
-into the statistics of any window; only these totals meet the loans. Copies of a
+scanned once. Those within reach of a loan are reduced to totals of each account
+and day, which can be merged into the statistics of any window. Copies of a
 transaction (rows sharing ``trans_id``) count once.
 """
 
@@ -94,6 +94,16 @@ def day_totals(trans: DataFrame) -> DataFrame:
     )
 
 
+def within_reach(trans: DataFrame, loan: DataFrame, max_days: int) -> DataFrame:
+    """Cleaned transactions dated 0 to ``max_days`` days before a loan of their
+    account. Most transactions are not, so telling copies apart needs little memory
+    afterwards, however long the history of the accounts is."""
+    loans = loan_anchors(loan).select(F.col("account_id").alias("_account"), "date_loan")
+    # A NULL age counts as -1, as below.
+    near = F.coalesce(F.datediff("date_loan", "date"), F.lit(-1)).between(0, max_days)
+    return trans.join(loans, (F.col("account_id") == F.col("_account")) & near, "left_semi")
+
+
 def merged_windows(months: Sequence[int], stats: bool = True, counts: bool = False) -> list[Column]:
     """Statistics of cumulative windows from day totals with their ``age``."""
     out: list[Column] = []
@@ -117,8 +127,9 @@ def lookback_features(loan: DataFrame, trans: DataFrame, months: Sequence[int] =
     months = sorted(months)
     # A NULL age counts as -1, outside the band: the predicate then implies no
     # is-not-NULL filter on the day, which would repeat the parsing of dates.
-    age = F.datediff("date_loan", "day")
-    paired = loan_anchors(loan).join(day_totals(trans), "account_id").where(F.coalesce(age, F.lit(-1)).between(0, DAYS_PER_MONTH * months[-1]))
+    age, max_days = F.datediff("date_loan", "day"), DAYS_PER_MONTH * months[-1]
+    totals = day_totals(within_reach(trans, loan, max_days))
+    paired = loan_anchors(loan).join(totals, "account_id").where(F.coalesce(age, F.lit(-1)).between(0, max_days))
     per_loan = paired.withColumn("age", age).groupBy("loan_id").agg(*merged_windows(months, stats, counts))
     out = loan_anchors(loan).select("loan_id", "account_id").join(per_loan, "loan_id", "left")
     cols = [F.col("loan_id"), F.col("account_id")]

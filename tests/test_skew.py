@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from loanlens.operators import lookback
 from loanlens.operators.joins import lookback_pairs, outer_join
 from loanlens.operators.lookback import MONTHS, lookback_features, loan_anchors, trans_events
 from loanlens.operators.profiling import key_balance_stats
@@ -50,6 +51,15 @@ def test_hot_account_lookback_matches_brute_force(spark):
                 assert r[f"min{m}"] is None
 
 
+def test_long_histories_are_left_out_before_totals(spark, monkeypatch):
+    trans, loans, tr, lo = _data(spark)
+    given, day_totals = [], lookback.day_totals
+    monkeypatch.setattr(lookback, "day_totals", lambda rows: given.append(rows) or day_totals(rows))
+    lookback_features(lo, tr, months=[1, 3])
+    near = sorted(t[0] for t in trans if any(t[1] == a and 0 <= (d - t[2]).days <= 90 for _, a, d in loans))
+    assert sorted(r.trans_id for r in given[0].collect()) == near
+
+
 def test_hot_account_is_spread_over_join_keys(spark):
     _, _, tr, lo = _data(spark)
     pairs = lookback_pairs(loan_anchors(lo), trans_events(tr), "account_id", "date_loan", "date_trans", 180, salt_col="trans_id")
