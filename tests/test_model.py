@@ -1,12 +1,15 @@
 """Forest presets, scores and summaries on rows with a planted signal."""
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import metrics
+from loanlens.operators.features import DUMMY_PREDICTORS
 from loanlens.operators.model import feature_importance, forest_stats, score, top_k, train_forest
+from loanlens.plans import model as plans
 
 KEYS = ["k"]
 PREDICTORS = ["x", "noise"]
@@ -60,3 +63,21 @@ def test_dummy_job_without_leaks(spark, small):
     mixed = r.scores.groupBy("loan_id").agg(F.count_distinct("split").alias("k")).where("k > 1").count()
     assert mixed == 0
     assert {row.metric for row in r.report.collect()} == {"recall", "precision", "roc"}
+
+
+def test_folds_are_fitted_side_by_side(spark, monkeypatch):
+    columns = [F.rand(i).alias(c) for i, c in enumerate(DUMMY_PREDICTORS)]
+    matrix = spark.range(90).select(F.col("id").alias("loan_id"), F.col("id").alias("disp_id"), F.lit(None).cast("long").alias("card_id"), *columns, (F.col("id") % 2).cast("double").alias("label"))
+    together, calls = threading.Barrier(3), []
+
+    def fit(rows, *args, **settings):
+        calls.append((settings["numTrees"], settings["maxDepth"]))
+        if len(calls) <= 12:
+            together.wait(timeout=60)  # goes on once three forests are being fitted
+        return train_forest(rows, *args, **settings | {"numTrees": 2, "maxDepth": 2})
+
+    monkeypatch.setattr(plans, "feature_matrix_filled", lambda *_: matrix)
+    monkeypatch.setattr(plans, "train_forest", fit)
+    got = plans.forest_cross_validation(spark, "").collect()
+    assert len(calls) == 13 and calls[-1] == (got[0].n_trees, got[0].max_depth)
+    assert [r["rank"] for r in got] == [1, 2, 3, 4] and all(0 <= r.mean_auc <= 1 for r in got)
