@@ -12,6 +12,7 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from loanlens.llm.recurrent import Network, Words, sigmoid
 WINDOW, STEP = 64, 32
 GRAMS = (4, 5, 6)
 WEAK = 0.5  # evidence of character sequences below this is taken for none
+PART = 4_000_000  # characters of text that are scored at once
 GRAM_VECTORS = 4096  # shared by the character sequences of the network
 EDGES = string.punctuation + "¡¿«»“”„…"
 
@@ -129,8 +131,13 @@ class Model:
         return np.concatenate(scores), np.repeat(np.arange(len(docs)), [len(w) for w in docs])
 
     def score(self, texts: list[str]) -> np.ndarray:
-        if not texts:
-            return np.zeros(0)
+        """Probabilities of all texts. They are read in parts, so memory doesn't grow
+        with the number of texts that come together."""
+        part = np.cumsum([len(t) for t in texts]) // PART
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        return np.concatenate([np.zeros(0), *(self.score_part(texts[a:b]) for a, b in pairwise([*starts, len(texts)]))])
+
+    def score_part(self, texts: list[str]) -> np.ndarray:
         scores, owner = self.scored(*self.read(texts))
         highest = np.maximum.reduceat(scores, np.searchsorted(owner, np.arange(len(texts))))
         return sigmoid(self.slope * highest.astype(float) + self.offset)
