@@ -11,6 +11,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,54 +21,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlens.llm.common import RecentCache, texts
+from loanlens.llm.common import texts
 from loanlens.session import materialize
 
 # White space to str.split that tokenizers keep as characters.
 SEPARATORS = regex.compile(r"[\x1C-\x1F]")
+# Anything but Latin letters and signs; one letter becomes two characters in lower case.
+FOREIGN = regex.compile(r"[^\x00-\u012F\u0131-\u024F]")
+# Of each UTF-16 code: 0 white space, 1 letter, 2 number, 3 another Latin
+# character, 4 anything else.
+KINDS = np.full(1 << 16, 4, np.uint8)
+KINDS[:0x250] = [0 if c.isspace() else 1 if c.isalpha() else 2 if c.isnumeric() else 3 for c in map(chr, range(0x250))]
+KINDS[0x130] = 4
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases, drops white space and
     marks the ends of words, so that each distinct word is encoded once."""
 
-    def __init__(self, tokenizer: bytes):
+    def __init__(self, tokenizer: bytes, limit: int = 500_000, max_size: int = 16 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
         settings = json.loads(tokenizer)
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
         self.special = [t["content"] for t in settings["added_tokens"]]
-        self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.last[[i for t, i in settings["model"]["vocab"].items() if t.endswith(settings["model"]["end_of_word_suffix"])]] = True
-        self.known, self.parts = RecentCache(self.encode_alone, 500_000), RecentCache(self.encode_alone)
+        self.known, self.size, self.limit, self.max_size = {}, 0, limit, max_size
 
     def encode_alone(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        """Encode new Latin words together: cut them as the tokenizer does, put
-        the new parts in one line and find their ends in its ids. Others are
-        encoded alone when they are met."""
-        new = [w for w in words if w not in self.known and w not in self.known.old and max(w) < "\u0250"]
-        if any(s in w for s in self.special for w in new if s[0] in w):
-            new = [w for w in new if not any(s in w for s in self.special)]
-        cut = [(w,) if w.isalpha() else self.split.findall(w) for w in map(str.lower, new)]
-        parts = list({p for c in cut for p in c if p not in self.parts and p not in self.parts.old})
-        for at in range(0, len(parts), 1000):
-            line = parts[at : at + 1000]
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def parts(self, text: str) -> list[str]:
+        """Parts that the tokenizer encodes independently: words, cut where it cuts
+        them between Latin letters, single numbers and other characters. There is
+        no cut after an apostrophe, which may begin an ending, nor beside other
+        scripts, whose marks may belong to the character before."""
+        if SEPARATORS.search(text):
+            return [text]
+        lower = text if not text.isascii() and FOREIGN.search(text) else text.lower()
+        if any(s in lower for s in self.special):
+            return text.split()
+        codes = np.frombuffer(lower.encode("utf-16-le"), "<u2")
+        kinds = KINDS[codes]
+        left, right = kinds[:-1], kinds[1:]
+        cuts = np.flatnonzero(((left != right) | (right == 2)) & (left % 4 > 0) & (right % 4 > 0) & (codes[:-1] != ord("'")))
+        spaced = np.full(len(codes) + len(cuts), ord(" "), "<u2")
+        kept = np.ones(len(spaced), bool)
+        kept[cuts + np.arange(1, len(cuts) + 1)] = False
+        spaced[kept] = codes
+        return spaced.tobytes().decode("utf-16-le").split()
+
+    def learn(self, parts: set[str]) -> None:
+        """Encode new parts. Latin words are put in one line together, and their ends
+        found in its ids. When much is known, all but ``parts`` is forgotten."""
+        new = parts.difference(self.known)
+        words = [p for p in new if p.isalpha()]
+        if FOREIGN.search("".join(words)):
+            words = [w for w in words if not FOREIGN.search(w)]
+        for at in range(0, len(words), 1000):
+            line = words[at : at + 1000]
             spelled = self.encode_alone(" ".join(line))
             ends = (4 * np.flatnonzero(self.last[np.frombuffer(spelled, "<u4")]) + 4).tolist()
-            if len(ends) == len(line):  # else each is encoded alone when it is met
-                for part, start, end in zip(line, [0, *ends[:-1]], ends, strict=True):
-                    self.parts.put(part, spelled[start:end])
-        for word, c in zip(new, cut, strict=True):
-            self.known.put(word, self.parts[c[0]] if len(c) == 1 else b"".join(map(self.parts.__getitem__, c)))
+            if len(ends) == len(line):  # else each is encoded alone
+                self.known.update(zip(line, [spelled[a:b] for a, b in pairwise([0, *ends])], strict=True))
+        self.known.update([(p, self.encode_alone(p)) for p in new.difference(self.known)])
+        self.size += sum(map(len, new))
+        if len(self.known) > self.limit or self.size > self.max_size:
+            self.known, self.size = {p: self.known[p] for p in parts}, sum(map(len, parts))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 500):
-            words = [[text] if SEPARATORS.search(text) else text.split() for text in texts[at : at + 500]]
-            self.learn(set().union(*words))
-            for of_text in words:
+        for at in range(0, len(texts), 100):
+            parts = [self.parts(text) for text in texts[at : at + 100]]
+            self.learn(set().union(*parts))
+            for of_text in parts:
                 yield b"".join(map(self.known.__getitem__, of_text))
 
 
@@ -88,7 +114,8 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, max_tokens: int = 2048, end_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = word_encoder(tokenizer)
-        for batch in batches:
+        # Few texts at a time, since their ids take more memory than they do.
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), of.encode(batch["text"].to_pylist()), strict=True):
                 ids += end

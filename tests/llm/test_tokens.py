@@ -83,6 +83,25 @@ def test_pieces_are_the_librarys_ids(odd_docs, odd_texts):
     assert all(r.length == len(r.ids) // 4 for r in rows)
 
 
+def test_words_are_encoded_once_whatever_is_beside_them():
+    encoder = packing.WordEncoder(tokenizer_file(WORDS))
+    list(encoder.encode(["One, (one) ONE... one's", "one42,,"]))
+    assert set(encoder.known) == {"one", ",", "(", ")", "...", "'s", "4", "2", ",,"}
+
+
+@pytest.fixture(scope="module")
+def forgetful():
+    return packing.WordEncoder(tokenizer_file(WORDS), limit=5), library(WORDS)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from("aestEÉİŒσΣ  \n\x1c\xa0''.,%_1²\u0307漢😀"), max_size=40), max_size=5))
+def test_word_encoding_equals_library(forgetful, texts):
+    encoder, tokenizer = forgetful
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([*texts, "a<|endoftext|>'s"])]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in [*texts, "a<|endoftext|>'s"]]
+
+
 def test_sequences_are_gapless_and_full(spark):
     rng, lengths = random.Random(5), []
     for _ in range(900):  # full sequences cut at random, so that 900 is the fewest possible
